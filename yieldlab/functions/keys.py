@@ -42,12 +42,12 @@ _SNP_PATTERN = r"^S([0-9]+)_([0-9]+)$"
 
 def snp_chromosome(snp: Column | str = "snp") -> Column:
     """Chromosome number of a marker named ``S{c}_{p}`` (null otherwise)."""
-    return F.try_cast(F.nullif(F.regexp_extract(_c(snp), _SNP_PATTERN, 1), F.lit("")), "int")
+    return F.nullif(F.regexp_extract(_c(snp), _SNP_PATTERN, 1), F.lit("")).try_cast("int")
 
 
 def snp_position(snp: Column | str = "snp") -> Column:
     """Base-pair position of a marker named ``S{c}_{p}`` (null otherwise)."""
-    return F.try_cast(F.nullif(F.regexp_extract(_c(snp), _SNP_PATTERN, 2), F.lit("")), "int")
+    return F.nullif(F.regexp_extract(_c(snp), _SNP_PATTERN, 2), F.lit("")).try_cast("int")
 
 
 def treatment_not_standard(treatment: Column | str = "treatment") -> Column:
