@@ -78,3 +78,18 @@ def work_path(spark: SparkSession, *parts: str, unique: bool = True) -> str:
     if unique:
         tail.append("run-" + uuid.uuid4().hex[:12])
     return "/".join([base, "yieldlab", *tail])
+
+
+def materialize(df):
+    """Compute ``df`` once for reuse by later steps.
+
+    With a checkpoint folder the rows are written there and the lineage is
+    cut, so a lost executor does not force recomputation from the sources;
+    without one they are persisted (recomputable from lineage).
+    """
+    if checkpoint_dir(df.sparkSession):
+        return df.checkpoint(eager=True)
+    from pyspark import StorageLevel
+    out = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out.count()
+    return out
