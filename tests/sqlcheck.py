@@ -99,3 +99,24 @@ def assert_same(sdf, data_dir: str, sql: str, rel: float = 1e-9, key_cols=None):
     for s, d in pairs:
         for name, a, b in zip(s_cols, s, d):
             assert _close(a, b, rel), (name, a, b, s, d)
+
+
+PLOT_MEANS_SQL_FOR_STREAM = """
+select env, hybrid, count(*) as n_plots, count(y) as n_yield, avg(y) as yield_mg_ha, max(r) as last_recorded_at
+from (select plot_id, any_value(env) as env, any_value(hybrid) as hybrid, max(yield_mg_ha) as y,
+             max(recorded_at) as r from plot_yield group by plot_id)
+group by env, hybrid
+"""
+
+
+def assert_same_frames(left, right, key_cols, rel: float = 1e-9):
+    """Two Spark DataFrames hold the same rows (matched by key)."""
+    l_cols, l_rows = spark_rows(left)
+    r_cols, r_rows = spark_rows(right.select(*l_cols))
+    idx = [l_cols.index(k) for k in key_cols]
+    lm = {tuple(r[i] for i in idx): r for r in l_rows}
+    rm = {tuple(r[i] for i in idx): r for r in r_rows}
+    assert len(lm) == len(l_rows) and lm.keys() == rm.keys()
+    for k in lm:
+        for name, a, b in zip(l_cols, lm[k], rm[k]):
+            assert _close(a, b, rel), (name, k, a, b)
