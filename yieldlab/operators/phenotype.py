@@ -43,14 +43,18 @@ def yield_pairs(plot_yield: DataFrame, with_planting: bool = False) -> DataFrame
     among plots with a parsable planting date (ties: larger month).
     """
     if with_planting:
+        # (recorded_at, month) packed into one long, micros * 16 + month: its
+        # maximum is the latest plot with a parsable date, ties to the larger
+        # month, and a fixed-width maximum keeps the aggregation hash-based.
+        month = F.col("month_planted")
         src = plot_planting_month(plot_yield).withColumn(
             "planted_stamp",
-            F.when(F.col("month_planted").isNotNull(),
-                   F.struct("recorded_at", "month_planted")))
+            F.when(month.isNotNull(),
+                   F.unix_micros("recorded_at") * F.lit(16) + month.cast("long")))
         plots = distinct_plots(src, "planted_stamp")
         return plots.groupBy("env", "hybrid").agg(
             F.avg("yield_mg_ha").alias("yield_mg_ha"),
-            F.max("planted_stamp").getField("month_planted").alias("month_planted"))
+            F.pmod(F.max("planted_stamp"), F.lit(16)).cast("int").alias("month_planted"))
     plots = distinct_plots(plot_yield)
     return plots.groupBy("env", "hybrid").agg(F.avg("yield_mg_ha").alias("yield_mg_ha"))
 

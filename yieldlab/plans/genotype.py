@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import genotype as g
-from ..session import checkpoint_dir, work_path
+from ..session import materialize, work_path
 from ..sources.tables import Tables
 
 RECODED_SQL = "select hybrid, snp, case when dosage = 0.5 then 0.0 else dosage + 1 end as d from snp_call"
@@ -48,11 +48,9 @@ fin as (select chr, unnest(kept) as snp from
 select mk.snp, mk.chr, mk.pos from fin join mk on fin.snp = mk.snp"""
 
 
-def _qc(spark: SparkSession, data_dir: str, materialize: bool = False) -> g.QCResult:
-    calls = Tables(spark, data_dir).snp_call
-    if materialize and checkpoint_dir(spark):
-        return g.run_qc(calls, materialize=lambda df: df.checkpoint(eager=True))
-    return g.run_qc(calls)
+def _qc(spark: SparkSession, data_dir: str) -> g.QCResult:
+    """QC tables of one table set; the small per-marker tables are computed once."""
+    return g.run_qc(Tables(spark, data_dir).snp_call, materialize=materialize)
 
 
 def snp_recode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,7 +145,7 @@ def genotype_qc_job(spark: SparkSession, data_dir: str, out_dir: str | None = No
     Returns the cleaned table read back from its files.
     """
     out = out_dir or work_path(spark, "genotype_qc")
-    qc = _qc(spark, data_dir, materialize=True)
+    qc = _qc(spark, data_dir)
     qc.cleaned().write.mode("overwrite").parquet(f"{out}/genotype_clean")
     g.marker_map(qc.kept).write.mode("overwrite").parquet(f"{out}/marker_map")
     if qc.counts is not None:
