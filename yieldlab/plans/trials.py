@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions.keys import env_year, field_location, treatment_not_standard
 from ..operators import phenotype
+from ..sources.csv_files import read_trial_csv
 from ..sources.tables import Tables
 
 # SQL fragments shared by the checks below (DuckDB dialect).
@@ -89,6 +90,17 @@ from pairs p left join meta m on p.env = m.env
 """
 
 
+def csv_yield_means(spark: SparkSession, trait_path: str, meta_path: str,
+                    meta_encoding: str = "UTF-8") -> DataFrame:
+    """Yield means per (env, hybrid) from trait and metadata CSV files in the field-trial layout.
+
+    Metadata files are often Latin-1; pass ``meta_encoding="ISO-8859-1"`` for them.
+    """
+    plots = read_trial_csv(spark, trait_path, "plot_yield")
+    meta = read_trial_csv(spark, meta_path, "trial_env", encoding=meta_encoding)
+    return phenotype.yield_means(plots, meta)
+
+
 def planting_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Planting and harvest dates of every plot parsed from two formats."""
     return phenotype.planting_dates(Tables(spark, data_dir).plot_yield)
