@@ -74,3 +74,53 @@ def relationship_matrix(cleaned_cells: DataFrame) -> DataFrame:
 def attach_dosages(rows: DataFrame, arrays: DataFrame) -> DataFrame:
     """Left join of (env, hybrid, ...) rows with the hybrid's dosage array."""
     return rows.join(arrays, "hybrid", "left")
+
+
+def known_individuals(*row_sets: DataFrame) -> DataFrame:
+    """Distinct hybrids of the given row sets (e.g. training, validation and test rows).
+
+    Only membership matters: the restricted relationship matrix keeps its own
+    order of hybrids, whatever order the row sets list them in.
+    """
+    hybrids = [r.select("hybrid") for r in row_sets]
+    out = hybrids[0]
+    for h in hybrids[1:]:
+        out = out.unionByName(h)
+    return out.where(F.col("hybrid").isNotNull()).distinct()
+
+
+def relationship_features(g: DataFrame, individuals: DataFrame, kinship: str = "G") -> DataFrame:
+    """Relationship rows of known hybrids as (hybrid, ``{kinship}_values`` array<double>).
+
+    ``g`` holds long matrix rows (hybrid_a, hybrid_b, g), optionally with the
+    matrix's column position ``pos_b`` (as read from a relationship CSV); rows
+    and columns are both restricted to ``individuals``. Array entries follow
+    the matrix's column order (``pos_b``, else hybrid name); their names are
+    given by :func:`relationship_feature_names`. One group per row hybrid holds
+    at most one matrix row.
+    """
+    known = individuals.select("hybrid")
+    key = F.col("pos_b") if "pos_b" in g.columns else F.lit(0)
+    kept = (g.join(known.withColumnRenamed("hybrid", "hybrid_a"), "hybrid_a", "left_semi")
+            .join(known.withColumnRenamed("hybrid", "hybrid_b"), "hybrid_b", "left_semi"))
+    rows = kept.groupBy("hybrid_a").agg(
+        F.array_sort(F.collect_list(F.struct(key.alias("_k"), "hybrid_b", "g"))).alias("_cells"))
+    return rows.select(F.col("hybrid_a").alias("hybrid"),
+                       F.transform("_cells", lambda s: s["g"]).alias(f"{kinship}_values"))
+
+
+def relationship_feature_names(g: DataFrame, individuals: DataFrame,
+                               kinship: str = "G") -> DataFrame:
+    """(position, feature) names ``{hybrid}_{kinship}`` of the relationship array entries."""
+    known = individuals.select(F.col("hybrid").alias("hybrid_b"))
+    key = F.col("pos_b") if "pos_b" in g.columns else F.lit(0)
+    cols = (g.join(known, "hybrid_b", "left_semi")
+            .join(individuals.select(F.col("hybrid").alias("hybrid_a")), "hybrid_a", "left_semi")
+            .select(key.alias("_k"), "hybrid_b").distinct())
+    named = ordinal_index(cols, ["_k", "hybrid_b"], "position")
+    return named.select("position", F.concat("hybrid_b", F.lit(f"_{kinship}")).alias("feature"))
+
+
+def attach_relationship(rows: DataFrame, features: DataFrame) -> DataFrame:
+    """Left join of (env, hybrid, ...) rows with the hybrid's relationship array (null if absent)."""
+    return rows.join(features, "hybrid", "left")
