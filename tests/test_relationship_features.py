@@ -43,6 +43,25 @@ def test_reads_header_only_files_over_several_parts(spark, tmp_path):
                    ("h3", "h1"): None, ("h3", "h2"): 0.25, ("h3", "h3"): 3.0}
 
 
+def test_reads_one_file_split_into_many_blocks(spark, tmp_path):
+    # made-up 40 x 40 matrix for the test, read with 1 kB splits so lines of one
+    # file are numbered across many blocks
+    n = 40
+    names = [f"H{i:02d}/T{i % 3}" for i in range(n)][::-1]
+    values = [[round(i * 0.37 - j * 0.11, 6) for j in range(n)] for i in range(n)]
+    path = tmp_path / "g.csv"
+    path.write_text("\n".join([",".join(names)] + [",".join(str(v) for v in row) for row in values])
+                    + "\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1024")
+    try:
+        back = csv_files.read_relationship_csv(spark, str(path))
+        assert spark.read.text(str(path)).rdd.getNumPartitions() > 5
+        got = {(r.hybrid_a, r.hybrid_b): r.g for r in back.collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert got == {(names[i], names[j]): values[i][j] for i in range(n) for j in range(n)}
+
+
 def test_restriction_keeps_matrix_order(spark):
     # made-up 4 x 4 matrix and hybrid list for the test
     names = ["c", "a", "b", "d"]
