@@ -180,7 +180,7 @@ def verified_links(docs: DataFrame, clusters: DataFrame, size: int, percent: int
     low, high = F.least("own", "other"), F.greatest("own", "other")
     unit = F.when(F.col("blocks") > 1, F.xxhash64("cluster", low, high)).otherwise(F.pmod(F.xxhash64("cluster"), F.lit(bins)))
     side = F.when(low == high, 0).when(F.col("own") == low, 1).otherwise(2)
-    dealt = (docs.select(F.col("doc_id").cast("long"), "text").join(members, "doc_id")
+    dealt = (docs.select(F.col("doc_id").cast("long"), "text").join(members.hint("merge"), "doc_id")
              .withColumn("other", F.explode(pairs)).select(unit.alias("unit"), "cluster", side.alias("side"), "doc_id", "text"))
 
     def compare(table: pa.Table) -> pa.Table:
@@ -222,5 +222,5 @@ def keep_firsts(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     Of rows that share an id one stays; rows without an id all stay.
     """
     firsts = near_duplicates(docs, size, percent).where("doc_id = component_id").select("doc_id").distinct()
-    named = docs.where(F.col("doc_id").isNotNull()).join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    named = docs.where(F.col("doc_id").isNotNull()).join(firsts.hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     return named.union(docs.where(F.col("doc_id").isNull()))
