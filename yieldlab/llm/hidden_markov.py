@@ -13,6 +13,8 @@ import numpy as np
 
 #: Training cuts longer sequences into stretches of this length; scoring never cuts.
 STRETCH = 200
+#: Stretches counted together, which bounds the memory of the forward and backward tables.
+AT_ONCE = 2000
 
 
 class Model(NamedTuple):
@@ -63,13 +65,19 @@ def log_likelihood(model: Model, classes: np.ndarray, bounds: np.ndarray) -> np.
 
 def expected_counts(model: Model, classes: np.ndarray, bounds: np.ndarray) -> Counts:
     """The Baum-Welch counts of these sequences under the model."""
-    states, n_classes = model.emit.shape
     heads = np.concatenate([np.arange(a, b, STRETCH) for a, b in zip(bounds, bounds[1:])] or [np.empty(0, np.int64)])
     sizes = np.diff(np.append(heads, bounds[-1]))
-    order = np.argsort(-sizes, kind="stable")
-    heads, sizes = heads[order], sizes[order]
-    if not len(heads):
-        return Counts(np.zeros(states), np.zeros((states, states)), np.zeros((states, n_classes)))
+    states, n_classes = model.emit.shape
+    total = Counts(np.zeros(states), np.zeros((states, states)), np.zeros((states, n_classes)))
+    for k in range(0, len(heads), AT_ONCE):
+        order = k + np.argsort(-sizes[k: k + AT_ONCE], kind="stable")
+        for sum_, own in zip(total, _stretch_counts(model, classes, heads[order], sizes[order])):
+            sum_ += own
+    return total
+
+
+def _stretch_counts(model: Model, classes: np.ndarray, heads: np.ndarray, sizes: np.ndarray) -> Counts:
+    """Counts of the stretches that begin at ``heads``, with sizes in descending order."""
     emit, running = np.ascontiguousarray(model.emit.T), _running(sizes)
     rows = [heads[:n] + t for t, n in enumerate(running)]
     forward, emitted, scales = [], [], []
@@ -78,9 +86,8 @@ def expected_counts(model: Model, classes: np.ndarray, bounds: np.ndarray) -> Co
         state = (forward[-1][: len(row)] @ model.step if t else model.start) * emitted[-1]
         scales.append(state.sum(1, keepdims=True))
         forward.append(state / scales[-1])
-    step, later = np.zeros((states, states)), np.ones_like(forward[-1])
-    emissions = np.zeros((states, n_classes))
-    shares = [None] * len(rows)
+    step, later = np.zeros_like(model.step), np.ones_like(forward[-1])
+    shares = [forward[-1]] * len(rows)
     for t in range(len(rows) - 1, -1, -1):
         shares[t] = forward[t] * later
         if t:
@@ -89,8 +96,7 @@ def expected_counts(model: Model, classes: np.ndarray, bounds: np.ndarray) -> Co
             later = np.ones_like(forward[t - 1])
             later[: len(ahead)] = ahead @ model.step.T
     seen, shared = classes[np.concatenate(rows)], np.concatenate(shares)
-    for k in range(states):
-        emissions[k] = np.bincount(seen, shared[:, k], n_classes)
+    emissions = np.stack([np.bincount(seen, own, model.emit.shape[1]) for own in shared.T])
     return Counts(shares[0].sum(0), step * model.step, emissions)
 
 

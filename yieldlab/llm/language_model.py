@@ -36,7 +36,7 @@ STATES = 12
 FREQUENT, ENDINGS = 3000, 1095  # classes of one word each, and of words with like endings
 CLASSES = 1 + FREQUENT + ENDINGS  # class 0 is the end
 KNOWN_WORDS = 500_000
-RUN_BYTES = 6_000_000
+RUN_BYTES = 3_000_000
 WARM_TEXTS, WARM_WORDS, WARM_ROUNDS = 1000, 2000, 20
 SWEEPS = 2
 UNSEEN = 0.1  # added to every word's count

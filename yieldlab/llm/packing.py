@@ -28,7 +28,7 @@ from yieldlab.llm.words import FOLD, SPACED, Texts, Words, borders, cut_words, r
 
 CAPACITY = 4096
 END_ID = 1
-RUN_BYTES = 6_000_000
+RUN_BYTES = 3_000_000
 CACHED_WORDS = 2_000_000
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, part int, place long"

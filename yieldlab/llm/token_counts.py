@@ -59,6 +59,6 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache_dir: str) -> DataFr
                       .groupBy("content").agg(F.max("n_tokens").alias("n_tokens")))
     misses = (keyed.groupBy("content").agg(F.min("doc_id").alias("one")).join(cached(), "content", "left_anti")
               .select("one").distinct())
-    fresh = docs.join(misses, F.col("doc_id").eqNullSafe(F.col("one")), "left_semi")
+    fresh = docs.join(misses.hint("merge"), F.col("doc_id").eqNullSafe(F.col("one")), "left_semi")
     count_distinct_texts(fresh, file).write.mode("append").parquet(cache_dir)
     return keyed.join(cached(), "content").select("doc_id", "n_bytes", "n_tokens")

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 RUN_BYTES = 2_000_000
-HASH_BYTES = 4_000_000  # word bytes hashed at once, which bounds the scratch arrays
+HASH_BYTES = 1_000_000  # word bytes hashed at once, which bounds the scratch arrays
 
 _rng = np.random.default_rng(20240229)
 _BYTE_VALUES = _rng.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
