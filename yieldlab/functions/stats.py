@@ -14,7 +14,10 @@ def safe_corr(x: Column | str, y: Column | str) -> Column:
     """Pearson correlation aggregate; null for n < 2 or a constant side."""
     x = F.col(x) if isinstance(x, str) else x
     y = F.col(y) if isinstance(y, str) else y
-    return F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+    both = x.isNotNull() & y.isNotNull()
+    spread = lambda c: F.min(F.when(both, c)) < F.max(F.when(both, c))
+    # a constant side is told by its extremes: its computed deviation may be a little above 0
+    return F.when(spread(x) & spread(y), F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)))
 
 
 def corr_from_sums(n: Column, sx: Column, sy: Column, sxx: Column, syy: Column,
@@ -36,11 +39,6 @@ def exact_quantile(c: Column | str, q: float) -> Column:
     return F.percentile(c, F.lit(q))
 
 
-def round_half_away(c: Column, digits: int = 3) -> Column:
-    """Round half away from zero (Spark's ``round``)."""
-    return F.round(c, digits)
-
-
 def cv(std: Column, mean: Column) -> Column:
     """Coefficient of variation std / mean; null when std is null or mean is 0."""
     return F.when(mean != 0, std / mean)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .matrices import gram_blocks, hybrid_vectors, ordinal_index
+from .matrices import gram_pairs, hybrid_vectors, ordinal_index
 
 
 def indexed_markers(kept: DataFrame) -> DataFrame:
@@ -51,24 +51,23 @@ def snp_standardize(train_pairs: DataFrame, cleaned_cells: DataFrame) -> DataFra
                        F.when(std == 0, F.lit(1.0)).otherwise(std).alias("scale"))
 
 
-def relationship_matrix(cleaned_cells: DataFrame) -> DataFrame:
+def relationship_matrix(cleaned_cells: DataFrame, individuals: DataFrame | None = None) -> DataFrame:
     """Genomic relationship G = Z Z' / (2 sum p(1-p)) for every ordered hybrid pair.
 
     p_j = marker mean / 2 over all genotyped hybrids, Z = M - 2p. The product
-    is a distributed block multiply; output rows (hybrid_a, hybrid_b, g).
+    is a distributed block multiply; output rows (hybrid_a, hybrid_b, g), pairs
+    without any relationship included. With ``individuals`` only these hybrids
+    are multiplied; marker means still come from all genotyped ones.
     """
     cells = cleaned_cells.select("hybrid", "snp", F.col("dosage").cast("double").alias("dosage"))
     means = cells.groupBy("snp").agg(F.avg("dosage").alias("mu"))
     denom = means.agg(F.sum(F.col("mu") * (F.lit(2.0) - F.col("mu")) / F.lit(2.0))).first()[0]
     markers = ordinal_index(means.select("snp"), ["snp"], "idx")
     z = cells.join(means, "snp").select("hybrid", "snp", (F.col("dosage") - F.col("mu")).alias("z"))
-    hybrids = ordinal_index(cells.select("hybrid").distinct(), ["hybrid"], "idx")
-    vec = hybrid_vectors(z, markers, value="z").join(hybrids, "hybrid")
-    prod = gram_blocks(vec.select("idx", "values"))
-    ha = hybrids.select(F.col("idx").alias("i"), F.col("hybrid").alias("hybrid_a"))
-    hb = hybrids.select(F.col("idx").alias("j"), F.col("hybrid").alias("hybrid_b"))
-    return (prod.join(ha, "i").join(hb, "j")
-            .select("hybrid_a", "hybrid_b", (F.col("value") / F.lit(float(denom))).alias("g")))
+    if individuals is not None:
+        z = z.join(individuals.select("hybrid"), "hybrid", "left_semi")
+    return gram_pairs(hybrid_vectors(z, markers, value="z").select("hybrid", "values")).select(
+        "hybrid_a", "hybrid_b", (F.col("value") / F.lit(float(denom))).alias("g"))
 
 
 def attach_dosages(rows: DataFrame, arrays: DataFrame) -> DataFrame:

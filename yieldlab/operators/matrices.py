@@ -14,10 +14,11 @@ scoring runs inside generated code without Python workers.
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.feature import PCA, StandardScaler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.mllib.linalg import Vectors as MLlibVectors
-from pyspark.mllib.linalg.distributed import IndexedRow, IndexedRowMatrix, RowMatrix
+from pyspark.mllib.linalg.distributed import RowMatrix
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -121,19 +122,28 @@ def genotype_pca(vectors: DataFrame, k: int = 2) -> tuple[DataFrame, np.ndarray]
     return out, model.explainedVariance.toArray()
 
 
-def gram_blocks(vectors: DataFrame, block: int = 1024) -> DataFrame:
-    """Z Z' of the rows of an indexed vector table as (i, j, value) rows.
+def gram_pairs(vectors: DataFrame, block: int = 1024) -> DataFrame:
+    """Inner products of every ordered pair of rows of (hybrid, values array<double>).
 
-    ``vectors`` = (idx long, values array<double>). The product is Spark's
-    distributed block multiply (``BlockMatrix``): the rows are cut into
-    ``block``-sized tiles and each output tile is computed where its input
-    tiles meet, so no task holds more than a few tiles.
+    Returns (hybrid_a, hybrid_b, value), zeros included. Rows are dealt into blocks of
+    about ``block`` by a hash of their name; each pair of blocks meets in one task, which
+    multiplies them as matrices.
     """
-    rows = vectors.select("idx", "values").rdd.map(
-        lambda r: IndexedRow(int(r[0]), MLlibVectors.dense(r[1])))
-    mat = IndexedRowMatrix(rows).toBlockMatrix(block, block)
-    prod = mat.multiply(mat.transpose())
-    entries = prod.toCoordinateMatrix().entries.map(lambda e: (int(e.i), int(e.j), float(e.value)))
-    schema = T.StructType([T.StructField("i", T.LongType()), T.StructField("j", T.LongType()),
-                           T.StructField("value", T.DoubleType())])
-    return vectors.sparkSession.createDataFrame(entries, schema)
+    blocks = -(-vectors.count() // block) or 1
+    dealt = vectors.select("hybrid", "values", F.pmod(F.xxhash64("hybrid"), F.lit(blocks)).alias("own"),
+                           F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))).alias("other"))
+    sides = dealt.select(F.col("own").alias("tile_a"), F.col("other").alias("tile_b"), F.lit(True).alias("left"),
+                         "hybrid", "values").union(
+        dealt.select(F.col("other"), F.col("own"), F.lit(False), "hybrid", "values"))
+
+    def multiply(tile: pa.Table) -> pa.Table:
+        tile = tile.sort_by("hybrid")  # the same order of rows gives the same digits
+        left = tile["left"].to_numpy()
+        names = np.array(tile["hybrid"].to_pylist(), object)
+        values = np.array(tile["values"].to_pylist(), float).reshape(len(names), -1)
+        product = values[left] @ values[~left].T
+        return pa.table({"hybrid_a": pa.array(np.repeat(names[left], product.shape[1]), pa.string()),
+                         "hybrid_b": pa.array(np.tile(names[~left], product.shape[0]), pa.string()),
+                         "value": product.ravel()})
+
+    return sides.groupBy("tile_a", "tile_b").applyInArrow(multiply, "hybrid_a string, hybrid_b string, value double")

@@ -92,15 +92,6 @@ def assign_split(year_col, val_year: int = 2022,
             .otherwise(F.lit("train")))
 
 
-def labelled_pairs(plot_yield: DataFrame, val_year: int = 2022,
-                   excluded_years: tuple[int, ...] = (2023, 2024)) -> DataFrame:
-    """Non-null (env, hybrid) yield means with their split ('train' / 'val')."""
-    pairs = yield_pairs(plot_yield).where(F.col("yield_mg_ha").isNotNull())
-    year = env_year("env")
-    return (pairs.withColumn("split", assign_split(year, val_year, excluded_years))
-            .where(F.col("split").isNotNull()))
-
-
 def planting_dates(plot_yield: DataFrame) -> DataFrame:
     """One row per distinct plot with parsed planting / harvest dates."""
     plots = plot_yield.groupBy("plot_id").agg(

@@ -92,12 +92,13 @@ def approx_env_hybrid_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct hybrids and plots per environment (HyperLogLog++ sketches).
 
     Sketches merge map-side, so the shuffle carries one small sketch per env
-    and task however many plots an env has; relative error target 1 %.
+    and task however many plots an env has; relative error target 1 %. An
+    estimate never exceeds the env's number of rows.
     """
     py = Tables(spark, data_dir).plot_yield
     return py.groupBy("env").agg(
-        F.approx_count_distinct("hybrid", 0.01).alias("n_hybrids"),
-        F.approx_count_distinct("plot_id", 0.01).alias("n_plots"))
+        F.least(F.approx_count_distinct("hybrid", 0.01), F.count("*")).alias("n_hybrids"),
+        F.least(F.approx_count_distinct("plot_id", 0.01), F.count("*")).alias("n_plots"))
 
 
 def approx_yield_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:

@@ -119,7 +119,8 @@ MARKER_MAP_SQL = f"""select snp, null::varchar as allele, chr, pos, null::double
 
 def marker_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Markers per chromosome after the allele-frequency filter."""
-    return g.marker_density(_qc(spark, data_dir).maf_markers)
+    stats = g.marker_stats(g.recode(Tables(spark, data_dir).snp_call), g.DEFAULT_QC)
+    return g.marker_density(stats.where("pass_maf"))
 
 
 MARKER_DENSITY_SQL = f"""select chr, count(*) as n_markers from

@@ -50,13 +50,13 @@ def trial_meta_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trial metadata with trimmed city names and a non-standard treatment flag."""
     te = Tables(spark, data_dir).trial_env
     return te.select(
-        "env", F.trim("city").alias("city"), "treatment",
+        "env", F.regexp_replace("city", r"^[\s\p{Z}]+|[\s\p{Z}]+$", "").alias("city"), "treatment",
         treatment_not_standard("treatment").alias("treatment_not_standard"),
         "weather_station_lat", "weather_station_lon")
 
 
-TRIAL_META_CLEAN_SQL = """
-select env, trim(city) as city, treatment,
+TRIAL_META_CLEAN_SQL = r"""
+select env, regexp_replace(city, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g') as city, treatment,
   (case when treatment is not distinct from 'Standard' then 0 else 1 end)::int as treatment_not_standard,
   weather_station_lat, weather_station_lon
 from trial_env
