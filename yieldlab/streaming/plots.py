@@ -38,11 +38,14 @@ def finish_pairs(batch: DataFrame) -> DataFrame:
 
 
 def run_plot_yield_upsert(spark: SparkSession, source: str, out_dir: str,
-                          max_files_per_trigger: int = 1) -> DataFrame:
-    """Merge every available plot file under ``source`` into the keyed table; return it."""
+                          max_files_per_trigger: int | None = None) -> DataFrame:
+    """Merge every available plot file under ``source`` into the keyed table; return it.
+
+    A batch takes all files that wait, unless ``max_files_per_trigger`` limits it.
+    """
     table = KeyedTable(f"{out_dir}/table", ["env", "hybrid"])
     raw = (spark.readStream.schema(SCHEMAS["plot_yield"])
-           .option("maxFilesPerTrigger", max_files_per_trigger)
+           .options(**({"maxFilesPerTrigger": max_files_per_trigger} if max_files_per_trigger else {}))
            .parquet(stream_source_path(spark, source)))
     agg = pair_means_stream(conform(raw, "plot_yield"))
 

@@ -25,16 +25,17 @@ def season_stats_stream(daily: DataFrame) -> DataFrame:
 
 
 def run_weather_season_stream(spark: SparkSession, source: str, out_dir: str,
-                              max_files_per_trigger: int = 1) -> DataFrame:
+                              max_files_per_trigger: int | None = None) -> DataFrame:
     """Process every available weather file under ``source``; return the current table.
 
     ``out_dir`` holds ``checkpoint`` (offsets and state) and ``table`` (the
     keyed result). Calling again after new files arrive, or after a stop,
-    continues from the last committed batch.
+    continues from the last committed batch. A batch takes all files that wait,
+    unless ``max_files_per_trigger`` limits it.
     """
     table = KeyedTable(f"{out_dir}/table", ["env", "season"])
     raw = (spark.readStream.schema(SCHEMAS["weather_daily"])
-           .option("maxFilesPerTrigger", max_files_per_trigger)
+           .options(**({"maxFilesPerTrigger": max_files_per_trigger} if max_files_per_trigger else {}))
            .parquet(stream_source_path(spark, source)))
     stats = season_stats_stream(conform(raw, "weather_daily"))
 
