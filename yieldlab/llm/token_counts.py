@@ -61,4 +61,5 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache_dir: str) -> DataFr
               .select("one").distinct())
     fresh = docs.join(misses.hint("merge"), F.col("doc_id").eqNullSafe(F.col("one")), "left_semi")
     count_distinct_texts(fresh, file).write.mode("append").parquet(cache_dir)
-    return keyed.join(cached(), "content").select("doc_id", "n_bytes", "n_tokens")
+    counts = stored(cached(), "counts")  # read back, the join can split a text that very many documents share
+    return keyed.join(counts, "content").select("doc_id", "n_bytes", "n_tokens")
