@@ -16,12 +16,14 @@ from yieldlab.llm.near_duplicates import near_duplicates
 from yieldlab.llm.packing import pack_documents
 from yieldlab.llm.quality_classifier import fold
 from yieldlab.llm.quality_rules import judge_quality
+from yieldlab.llm.storage import bound_batches
 from yieldlab.llm.token_counts import count_tokens
 from yieldlab.session import work_path
 from yieldlab.sources.tables import table_path
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    bound_batches(spark)
     return spark.read.parquet(table_path(data_dir, name))
 
 
