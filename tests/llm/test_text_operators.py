@@ -148,3 +148,8 @@ def test_page_layout(spark):
     assert lines == ["Head line", "One two", "three", "four", "- a", "- b", "  1. x", "  2. y", "Name   N", "alpha  1", "tail & 3 < 4"]
     pages = spark.createDataFrame([(1, "u", html), (2, None, None), (None, "u", "<div>" * 5000 + "deep")], "page_id long, url string, html string")
     assert [r.text for r in extract_text(pages).collect()][1:] == ["", "deep"]
+
+
+def test_head_without_end_tag():
+    assert page_text("<head><title>T</title><h1>Hi</h1><p>text").split() == ["Hi", "text"]
+    assert page_text("<html><head>\n<meta charset=utf-8><style>p {}</style>\nplain <b>text</b>") == "plain text"

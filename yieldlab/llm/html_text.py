@@ -29,6 +29,8 @@ CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"opti
           "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "body": {"head"},
           **dict.fromkeys(("tbody", "thead", "tfoot"), {"tr", "td", "th", "tbody", "thead", "tfoot"}),
           **dict.fromkeys(BLOCKS - {"li", "dt", "dd", "tr", "option", "html", "body"}, {"p"})}
+#: What can stand in a head; other tags and text close it.
+IN_HEAD = frozenset("title meta link base style script noscript template".split())
 BOUNDARIES = {"li": {"ul", "ol"}, "dt": {"dl"}, "dd": {"dl"}, "p": {"td", "th", "li", "div", "button", "table"}}
 _UNSEEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*(hidden|collapse)", re.I)
 _SPACE = re.compile(r"[ \t\n\r\f]+")
@@ -85,6 +87,8 @@ class TreeBuilder:
         return self.root
 
     def start(self, tag: str, attributes: str) -> None:
+        if self.open[-1].tag == "head" and tag not in IN_HEAD:
+            self.open.pop()
         closes = CLOSES.get(tag, ())
         limits = BOUNDARIES.get(tag if tag in BOUNDARIES else "p", set())
         for depth in range(len(self.open) - 1, 0, -1) if closes else ():
@@ -111,6 +115,8 @@ class TreeBuilder:
 
     def text(self, data: str) -> None:
         if data:
+            if self.open[-1].tag == "head" and data.strip(" \t\n\r\f"):
+                self.open.pop()
             self.open[-1].children.append(unescape(data))
 
 
