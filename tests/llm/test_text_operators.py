@@ -153,3 +153,10 @@ def test_page_layout(spark):
 def test_head_without_end_tag():
     assert page_text("<head><title>T</title><h1>Hi</h1><p>text").split() == ["Hi", "text"]
     assert page_text("<html><head>\n<meta charset=utf-8><style>p {}</style>\nplain <b>text</b>") == "plain text"
+
+
+def test_text_of_formulas_and_drawings():
+    formula = "<math><semantics><mrow><mi>x</mi><mo>=</mo><mn>1</mn></mrow><annotation>no</annotation></semantics></math>"
+    assert page_text(f"<p>so {formula} holds") == "so x=1 holds"
+    drawing = "<svg><title/><defs/><desc>no</desc><defs><text>no</text></defs><rect/><text>May</text><text>June</text></svg>"
+    assert page_text(drawing + "after").split() == ["May", "June", "after"]

@@ -20,7 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-HIDDEN = frozenset("head script style noscript template title datalist iframe object svg math audio video canvas".split())
+HIDDEN = frozenset("head script style noscript template title datalist iframe object audio video canvas "
+                   "annotation annotation-xml defs symbol metadata desc".split())
 PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl blockquote pre table figure hr fieldset".split())
 BLOCKS = PARAGRAPHS | frozenset("html body div section article aside header footer nav main address form li dt dd "
                                 "figcaption details summary tr caption legend option".split())
@@ -75,8 +76,7 @@ class TreeBuilder:
                 if token["end"]:
                     self.end(tag)
                     continue
-                self.start(tag, token["quoted"] or token["loose"] or "")
-                if tag in RAW:
+                if self.start(tag, token["quoted"] or token["loose"] or "") and tag in RAW:
                     close = _RAW_END[tag].search(html, at)
                     content_end = close.start() if close else len(html)
                     self.text(html[at: content_end])
@@ -86,7 +86,8 @@ class TreeBuilder:
         self.text(rest[: unclosed.start()] if unclosed else rest)
         return self.root
 
-    def start(self, tag: str, attributes: str) -> None:
+    def start(self, tag: str, attributes: str) -> bool:
+        """Add an element; whether it stays open. Only drawings and formulas have tags that end themselves."""
         if self.open[-1].tag == "head" and tag not in IN_HEAD:
             self.open.pop()
         closes = CLOSES.get(tag, ())
@@ -102,8 +103,11 @@ class TreeBuilder:
         values = {name.lower(): unescape(a or b or c) for name, a, b, c in _ATTRIBUTE.findall(attributes)} if attributes else {}
         node = Node(tag, values)
         self.open[-1].children.append(node)
-        if tag not in VOID and len(self.open) < DEEPEST:
+        if tag in VOID or attributes.endswith("/") and any(x.tag in ("svg", "math") for x in self.open):
+            return False
+        if len(self.open) < DEEPEST:
             self.open.append(node)
+        return True
 
     def end(self, tag: str) -> None:
         for depth in range(len(self.open) - 1, 0, -1):
@@ -190,7 +194,7 @@ def _walk(node: Node, lines: _Lines, plain: bool) -> None:
         if not child.visible:
             continue
         tag = child.tag
-        breaks = 2 if tag in PARAGRAPHS else 1 if tag in BLOCKS or tag == "br" else 0
+        breaks = 2 if tag in PARAGRAPHS else 1 if tag in BLOCKS or tag in ("br", "text") else 0
         if tag in ("ul", "ol") and node.tag == "li":
             breaks = 1
         if breaks:
