@@ -160,3 +160,9 @@ def test_text_of_formulas_and_drawings():
     assert page_text(f"<p>so {formula} holds") == "so x=1 holds"
     drawing = "<svg><title/><defs/><desc>no</desc><defs><text>no</text></defs><rect/><text>May</text><text>June</text></svg>"
     assert page_text(drawing + "after").split() == ["May", "June", "after"]
+
+
+def test_deeply_nested_pages():
+    for tag in ("font", "div", "table><tr><td", "ul><li"):
+        text = page_text(f"<{tag}>" * 1000 + "<script>no()</script><b hidden>no</b><i>deep</i>")
+        assert text.split()[-1] == "deep" and "no" not in text

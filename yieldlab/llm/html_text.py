@@ -13,7 +13,8 @@ and an empty table gives an empty result.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Generator, Iterator
 from html import unescape
 
 import pyarrow as pa
@@ -42,8 +43,6 @@ _ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"
 #: Elements whose content is not markup.
 RAW = frozenset("script style title textarea noscript iframe".split())
 _RAW_END = {tag: re.compile(f"</{tag}", re.I) for tag in RAW}
-#: Deeper elements hang below the last allowed level, so rendering never recurses too far.
-DEEPEST = 200
 
 
 class Node:
@@ -60,11 +59,15 @@ class Node:
 
 
 class TreeBuilder:
-    """Builds the tree of a page and supplies end tags that were left out."""
+    """Builds the tree of a page and supplies end tags that were left out.
+
+    ``depths`` has the places of each tag's open elements, so deep pages need no search.
+    """
 
     def __init__(self) -> None:
         self.root = Node("#page")
         self.open = [self.root]
+        self.depths: dict[str, list[int]] = defaultdict(lambda: [0])
 
     def read(self, html: str) -> Node:
         """The tree of a whole page, in one pass over it."""
@@ -89,38 +92,40 @@ class TreeBuilder:
     def start(self, tag: str, attributes: str) -> bool:
         """Add an element; whether it stays open. Only drawings and formulas have tags that end themselves."""
         if self.open[-1].tag == "head" and tag not in IN_HEAD:
-            self.open.pop()
-        closes = CLOSES.get(tag, ())
-        limits = BOUNDARIES.get(tag if tag in BOUNDARIES else "p", set())
-        for depth in range(len(self.open) - 1, 0, -1) if closes else ():
-            name = self.open[depth].tag
-            if name in closes:
-                del self.open[depth:]
-                if tag not in ("tr", "tbody", "thead", "tfoot"):
-                    break
-            elif name in limits or name == "table":
+            self.close(len(self.open) - 1)
+        closes = CLOSES.get(tag, set())
+        limits = BOUNDARIES.get(tag if tag in BOUNDARIES else "p", set()) | {"table"}
+        while closes:
+            depth = max(self.depths[name][-1] for name in closes)
+            if depth <= max(self.depths[name][-1] for name in limits - closes):
+                break
+            self.close(depth)
+            if tag not in ("tr", "tbody", "thead", "tfoot"):
                 break
         values = {name.lower(): unescape(a or b or c) for name, a, b, c in _ATTRIBUTE.findall(attributes)} if attributes else {}
         node = Node(tag, values)
         self.open[-1].children.append(node)
-        if tag in VOID or attributes.endswith("/") and any(x.tag in ("svg", "math") for x in self.open):
+        if tag in VOID or attributes.endswith("/") and (self.depths["svg"][-1] or self.depths["math"][-1]):
             return False
-        if len(self.open) < DEEPEST:
-            self.open.append(node)
+        self.depths[tag].append(len(self.open))
+        self.open.append(node)
         return True
 
     def end(self, tag: str) -> None:
-        for depth in range(len(self.open) - 1, 0, -1):
-            if self.open[depth].tag == tag:
-                del self.open[depth:]
-                return
-            if self.open[depth].tag == "table":
-                return
+        depth = self.depths[tag][-1]
+        if depth and depth >= self.depths["table"][-1]:
+            self.close(depth)
+
+    def close(self, depth: int) -> None:
+        """Close the open elements from this depth on."""
+        for node in self.open[depth:]:
+            self.depths[node.tag].pop()
+        del self.open[depth:]
 
     def text(self, data: str) -> None:
         if data:
             if self.open[-1].tag == "head" and data.strip(" \t\n\r\f"):
-                self.open.pop()
+                self.close(len(self.open) - 1)
             self.open[-1].children.append(unescape(data))
 
 
@@ -152,11 +157,28 @@ class _Lines:
         return "".join(self.parts)
 
 
-def _table(node: Node) -> str:
+#: A part of the rendering: it yields the parts it needs, is sent their results, and returns its own.
+Part = Generator["Part", str | None, str | None]
+
+
+def _finish(part: Part) -> str | None:
+    """The result of a part. Those that wait are kept in a list, so pages can be nested to any depth."""
+    waiting, result = [part], None
+    while waiting:
+        try:
+            waiting.append(waiting[-1].send(result))
+            result = None
+        except StopIteration as done:
+            waiting.pop()
+            result = done.value
+    return result
+
+
+def _table(node: Node) -> Part:
     """Rows of cells, padded so that columns line up; captions come first."""
     above, rows = [], []
 
-    def gather(parent: Node) -> None:
+    def gather(parent: Node) -> Part:
         for child in parent.children:
             if isinstance(child, str):
                 if child.strip():
@@ -165,13 +187,16 @@ def _table(node: Node) -> str:
                 continue
             elif child.tag == "tr":
                 cells = [c for c in child.children if isinstance(c, Node) and c.visible or isinstance(c, str) and c.strip()]
-                rows.append([render(c).split("\n") if isinstance(c, Node) else [" ".join(c.split())] for c in cells])
+                row = []
+                for c in cells:
+                    row.append((yield _render(c)).split("\n") if isinstance(c, Node) else [" ".join(c.split())])
+                rows.append(row)
             elif child.tag in ("tbody", "thead", "tfoot"):
-                gather(child)
+                yield gather(child)
             else:
-                above.append(render(child))
+                above.append((yield _render(child)))
 
-    gather(node)
+    yield gather(node)
     widths: list[int] = []
     for row in rows:
         widths.extend([0] * (len(row) - len(widths)))
@@ -185,7 +210,7 @@ def _table(node: Node) -> str:
     return "\n".join(lines)
 
 
-def _walk(node: Node, lines: _Lines, plain: bool) -> None:
+def _walk(node: Node, lines: _Lines, plain: bool) -> Part:
     number = 1
     for child in node.children:
         if isinstance(child, str):
@@ -200,27 +225,31 @@ def _walk(node: Node, lines: _Lines, plain: bool) -> None:
         if breaks:
             lines.need(breaks)
         if tag == "table":
-            lines.add(_table(child), True)
+            lines.add((yield _table(child)), True)
         elif tag == "li":
             mark = f"{number}. " if node.tag == "ol" else "- "
             number += 1
-            if text := render(child, plain):
+            if text := (yield _render(child, plain)):
                 lines.add(mark + text.replace("\n", "\n" + " " * len(mark)), True)
         elif tag == "img":
             lines.add(child.attributes.get("alt", ""))
         else:
-            _walk(child, lines, plain or tag in ("pre", "textarea"))
+            yield _walk(child, lines, plain or tag in ("pre", "textarea"))
         if breaks and tag != "br":
             lines.need(breaks)
 
 
-def render(node: Node, plain: bool = False) -> str:
-    """The visible text below a node."""
+def _render(node: Node, plain: bool = False) -> Part:
     lines = _Lines()
-    _walk(node, lines, plain)
+    yield _walk(node, lines, plain)
     return lines.text()
 
 
+def render(node: Node) -> str:
+    """The visible text below a node."""
+    return _finish(_render(node))
+
+
 def page_text(html: str | None) -> str:
     """The visible text of one page."""
     return render(TreeBuilder().read(html or "")).strip("\n")
