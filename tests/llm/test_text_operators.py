@@ -52,6 +52,15 @@ def test_license_places(docs):
     assert _by_text(got)[3].labels == "mit"
 
 
+def test_notices_count_when_their_key_phrase_stands(spark):
+    # made-up notices with invented names
+    texts = ["Licensed under the Mozilla Public License v. 2.0", "To the extent possible under law, Ada has waived all copyright",
+             "To the extent possible under law, the Foo Bar Baz Project has waived all copyright", "mozilla public", "license"]
+    got = {r.doc_id: r for r in scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert [got[i].labels for i in range(5)] == ["mpl-2.0", "cc0", "cc0", "", ""]
+    assert got[1].score == pytest.approx(10 / 12) and got[2].score == pytest.approx(11 / 12)
+
+
 def test_rule_statistics(docs):
     got = quality_rules.judge_quality(docs)
     assert got.count() == len(TEXTS) + 1 and quality_rules.judge_quality(docs.limit(0)).count() == 0

@@ -2,10 +2,10 @@
 
 Each notice is a short text of known wording. Its words are weighed by how rare
 they are in the corpus (inverse document frequency over all documents). A
-document is searched for the rarest words of each notice only; each hit says
-where the notice would have to begin, and there its other words are compared
-place by place. A notice counts when its mandatory key phrase stands in its place
-and most of its words agree.
+document is searched for the rarest word of each notice's key phrase only; each hit
+says where the phrase would have to begin, and there its other words are compared
+place by place. A notice counts when its key phrase stands. Its score is the share of
+its words found in order around the phrase, with room for inserted words such as names.
 
 Null texts count as empty. Extra columns of the input are ignored, repeated rows
 each get their own result, and an empty table gives an empty result.
@@ -54,8 +54,8 @@ NOTICES = (
     Notice("cc0", "to the extent possible under law the author has waived all copyright",
            "to the extent possible under law"),
 )
-#: Share of a notice's words that must stand in place besides its key phrase.
-MIN_AGREEMENT = 0.6
+#: Words that may be inserted before each word of a notice outside its key phrase.
+INSERTED = 8
 
 RESULT = ("doc_id long, n_words long, n_base long, first_word long, last_word long, "
           "base_labels string, labels string, score double")
@@ -84,46 +84,55 @@ def document_frequencies(docs: DataFrame, vocabulary: Iterable[str]) -> dict[str
 
 class _Template(NamedTuple):
     notice: Notice
-    hashes: np.ndarray
-    anchors: list[int]
-    key: range
+    before: np.ndarray
+    key: np.ndarray
+    after: np.ndarray
+    anchor: int
 
 
 def build_index(frequencies: dict[str, int], notices: Iterable[Notice] = NOTICES) -> list[_Template]:
-    """Each notice with the places of its rarest words: one for a plain phrase, else two."""
+    """Each notice cut at its key phrase, with the place of that phrase's rarest word."""
     index = []
     for notice in notices:
         words, key = notice.text.split(), notice.key.split()
-        rarest = sorted(range(len(words)), key=lambda i: (frequencies[words[i]], i))
         start = next(i for i in range(len(words)) if words[i: i + len(key)] == key)
-        index.append(_Template(notice, np.array([hash_word(w) for w in words], np.uint64),
-                               rarest[: 1 if notice.key == notice.text else 2], range(start, start + len(key))))
+        hashes = np.array([hash_word(w) for w in words], np.uint64)
+        index.append(_Template(notice, hashes[:start], hashes[start: start + len(key)], hashes[start + len(key):],
+                               min(range(len(key)), key=lambda i: (frequencies[key[i]], i))))
     return index
 
 
+def _in_order(wanted: np.ndarray, at: np.ndarray, step: int, words: Words, text: np.ndarray) -> np.ndarray:
+    """How many wanted words follow in order from each place ``at``, onwards (step 1) or backwards (-1)."""
+    found = np.zeros(len(at), np.int64)
+    first, last = words.bounds[text], words.bounds[text + 1] - 1
+    for word in wanted:
+        place = at + step * np.arange(INSERTED + 1)[:, None]
+        same = (place >= first) & (place <= last) & (words.hashes[place.clip(0, len(words.hashes) - 1)] == word)
+        hit = same.any(0)
+        at = np.where(hit, at + step * (same.argmax(0) + 1), at)
+        found += hit
+    return found
+
+
 def _places(template: _Template, words: Words, text_of: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Where a notice's key phrase stands: (text, first word in the run, share of words in place)."""
-    size, n = len(template.hashes), len(words.hashes)
-    begin = distinct(np.concatenate([np.flatnonzero(words.hashes == template.hashes[a]) - a
-                                     for a in template.anchors]))
-    first_key = begin + template.key[0]
-    begin = begin[(first_key >= 0) & (first_key < n)]
-    text = text_of[begin + template.key[0]]
-    same = np.empty((size, len(begin)), bool)
+    """Where a notice's key phrase stands: (text, first word in the run, share of the notice's words found)."""
+    size = len(template.key)
+    begin = np.flatnonzero(words.hashes == template.key[template.anchor]) - template.anchor
+    begin = begin[(begin >= 0) & (begin + size <= len(words.hashes))]
+    begin = begin[text_of[begin] == text_of[begin + size - 1]]
     for k in range(size):
-        at = begin + k
-        inside = (at >= 0) & (at < n)
-        at = at.clip(0, n - 1)
-        same[k] = inside & (words.hashes[at] == template.hashes[k]) & (text_of[at] == text)
-    agreement = same.mean(0)
-    good = same[template.key].all(0) & (agreement >= MIN_AGREEMENT)
-    return text[good], begin[good], agreement[good]
+        begin = begin[words.hashes[begin + k] == template.key[k]]
+    text = text_of[begin]
+    found = (size + _in_order(template.before[::-1], begin - 1, -1, words, text)
+             + _in_order(template.after, begin + size, 1, words, text))
+    return text, begin, found / (len(template.before) + size + len(template.after))
 
 
 def scan_licenses(docs: DataFrame, notices: Iterable[Notice] = NOTICES) -> DataFrame:
     """One row per document: phrase places, labels, and the best agreement with a notice (0: none)."""
     notices = tuple(notices)
-    index = build_index(document_frequencies(docs, (w for x in notices for w in x.text.split())), notices)
+    index = build_index(document_frequencies(docs, (w for x in notices for w in x.key.split())), notices)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
