@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from yieldlab.llm.graph import connected_components
-from yieldlab.llm.near_duplicates import keep_firsts, near_duplicates, super_minhash
+from yieldlab.llm.near_duplicates import PLACES, candidate_links, keep_firsts, near_duplicates, super_minhash
 
 
 def _shingles(text, size):
@@ -68,6 +68,17 @@ def test_large_clusters_are_compared_in_blocks(spark, monkeypatch):
     assert got == _expected(rows, 3, 85)
 
 
+def test_near_copies_are_linked_among_many_others_in_their_band(spark):
+    random_ = np.random.default_rng(3)
+    places = random_.integers(0, 256, (44, PLACES), np.uint8)
+    places[40:42, :35] = places[0, :35]  # a quarter like the smallest document
+    places[41, 35:] = places[40, 35:]
+    places[43, :120] = places[42, :120]
+    rows = [(i, [7], bytearray(x.tobytes())) for i, x in enumerate(places)]
+    classes = spark.createDataFrame(rows, "doc_id long, bands array<long>, places binary")
+    assert {tuple(sorted(x)) for x in candidate_links(classes).collect()} == {(40, 41), (42, 43)}
+
+
 def test_kept_rows(spark):
     rows = [(3, "a b c d e f"), (1, "A b c d e f"), (1, "A b c d e f"), (None, "a b c d e f"), (7, None), (8, "")]
     docs = spark.createDataFrame(rows, "doc_id int, text string")

@@ -7,7 +7,8 @@ offers its rank plus a random fraction to each; a place keeps the smallest offer
 ranks win, so the search stops as soon as all places hold lower ranks than the next.
 
 Classes that agree in a band of the signature are candidates. Each band's group is
-linked to its smallest document only, links between clearly different signatures are
+compared with its smallest document, then what is not close to that one with a few of
+those left over, and so on until none are. Links between clearly different signatures are
 dropped, and connected candidates form clusters. Inside a cluster, full sets are
 compared with each other; large clusters are cut into blocks that are compared block by
 block in different tasks. Only links that connect something leave a task, and their
@@ -36,6 +37,11 @@ BANDS, ROWS = 28, 5
 PLACES = BANDS * ROWS
 #: Share of equal places below which a band's link is dropped: half of what the threshold allows.
 CLEARLY_DIFFERENT = 0.35
+#: Share of equal places from which a document needs no more comparisons in a band: whatever equals
+#: it in 65 % of all places then equals the same leader in at least 35 %, so both are linked to that.
+CLOSE = 0.7
+#: How many times more leaders each round has in a band.
+MORE_LEADERS = 4
 #: Shingles in one block of a cluster; a short document counts as SHORT of them.
 BLOCK, SHORT = 300_000, 300
 COLUMNS_AT_ONCE = 4_000_000  # cells of a membership matrix
@@ -100,22 +106,44 @@ def sketch(docs: DataFrame, size: int) -> DataFrame:
         describe, "doc_id long, n_shingles long, content binary, bands array<long>, places binary")
 
 
-def candidate_links(classes: DataFrame) -> DataFrame:
-    """Links (a, b) from each document to the smallest one in its bands, unless clearly different."""
-    keys = classes.select("doc_id", F.explode("bands").alias("band"))
-    groups = keys.groupBy("band").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first <> last")
-    links = (keys.join(groups.select("band", "first"), "band").where("doc_id <> first")
-             .select(F.col("doc_id").alias("a"), F.col("first").alias("b")).distinct())
+def _alike(pairs: DataFrame, classes: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose signatures are not clearly different, and whether they are close."""
     for end in ("a", "b"):
-        links = links.join(classes.select(F.col("doc_id").alias(end), F.col("places").alias(f"{end}_places")), end)
+        pairs = pairs.join(classes.select(F.col("doc_id").alias(end), F.col("places").alias(f"{end}_places")), end)
 
-    def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, PLACES)
                     for c in ("a_places", "b_places"))
-            yield batch.select(["a", "b"]).filter(pa.array((a == b).mean(1) >= CLEARLY_DIFFERENT))
+            equal = (a == b).mean(1)
+            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(equal >= CLOSE)],
+                                             ["a", "b", "close"]).filter(pa.array(equal >= CLEARLY_DIFFERENT))
+
+    return pairs.select("a", "b", "a_places", "b_places").mapInArrow(compare, "a long, b long, close boolean")
+
 
-    return links.select("a", "b", "a_places", "b_places").mapInArrow(similar, "a long, b long")
+def candidate_links(classes: DataFrame) -> DataFrame:
+    """Links (a, b) that connect all documents which share a band and most of their signatures.
+
+    Each round compares the members of a band with its leaders. Leaders and what is close
+    to one are done; the others go on among themselves, with more leaders, until none are left.
+    """
+    members = classes.select("doc_id", F.explode("bands").alias("band"))
+    links, leaders = None, 1
+    while links is None or not members.isEmpty():
+        firsts = (members.groupBy("band", F.pmod(F.xxhash64("doc_id"), F.lit(leaders)).alias("part"))
+                  .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")))
+        if leaders == 1:
+            firsts = firsts.where("first <> last")
+        compared = stored(members.join(firsts.select("band", "first"), "band")
+                          .select("band", F.col("doc_id").alias("a"), F.col("first").alias("b")), "compared")
+        alike = stored(_alike(compared.where("a <> b").select("a", "b").distinct(), classes), "alike")
+        links = alike.select("a", "b") if links is None else links.union(alike.select("a", "b"))
+        done = F.max(F.expr("a = b or coalesce(close, false)"))
+        members = stored(compared.join(alike, ["a", "b"], "left").groupBy("band", F.col("a").alias("doc_id"))
+                         .agg(done.alias("done")).where("not done").select("doc_id", "band"), "members")
+        leaders *= MORE_LEADERS
+    return links
 
 
 def _overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
