@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yieldlab.llm import quality_classifier
+from yieldlab.llm import filter_audit, language_id, quality_classifier
 from yieldlab.llm.decontamination import contaminated_pairs
 from yieldlab.llm.html_text import extract_text
 from yieldlab.llm.language_model import score_texts
@@ -17,6 +17,7 @@ from yieldlab.llm.packing import pack_documents
 from yieldlab.llm.quality_classifier import fold
 from yieldlab.llm.quality_rules import judge_quality
 from yieldlab.llm.storage import bound_batches
+from yieldlab.llm.token_alignment import align_tokenizers
 from yieldlab.llm.token_counts import count_tokens
 from yieldlab.session import work_path
 from yieldlab.sources.tables import table_path
@@ -84,3 +85,24 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visible text of every page."""
     return extract_text(_table(spark, data_dir, "pages"))
+
+
+def tokenizer_links(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How two tokenizers' tokens correspond in every document, and how common those links are."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    aligned = align_tokenizers(_table(spark, data_dir, "documents"), os.path.join(folder, "byte_bpe_50k.json"),
+                               os.path.join(folder, "piece_bpe_32k.model"))
+    return aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove from each source, in every order and at every step."""
+    rows, failures = filter_audit.store_failures(_table(spark, data_dir, "documents"))
+    return filter_audit.audit_filters(filter_audit.with_labels(rows, _table(spark, data_dir, "labels")), failures)
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document; a quarter of them is held out of training."""
+    docs = _table(spark, data_dir, "documents")
+    held_out = fold(F.col("doc_id"), 4).eqNullSafe(2)
+    return language_id.identify(docs, language_id.train(docs.where(~held_out)), held_out.alias("held_out"))
