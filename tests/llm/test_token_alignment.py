@@ -12,10 +12,12 @@ import numpy as np
 import pytest
 
 from yieldlab.llm.token_alignment import Pair, Tokens, align_tokenizers, compose, fragment, whole
+from yieldlab.llm.tokenizers import TokenizerFile
 
 # made-up texts: special-token strings, accents, a space mark, runs of spaces, no spaces at all
 TEXTS = ["The aligned tokenizers don't agree.", "a  b\n c\t d  ", " lead", "trail ", "<|endoftext|> <s> x", "É½ ﬁ 日本語テキスト", "▁x y",
-         "", None, "0", "\x00 z\r\n", "".join(random.Random(3).choices("abcdefghij", k=3000)), "x" * 5000, "The aligned " * 400, "ab1,cd;" * 300]
+         "", None, "0", "\x00 z\r\n", "".join(random.Random(3).choices("abcdefghij", k=3000)), "x" * 5000, "  ", " \t ▁ ",
+         "The aligned " * 400, "ab1,cd;" * 300]
 
 
 @pytest.fixture(scope="module")
@@ -68,7 +70,7 @@ def test_links_match_plain_python(spark, paths, range_chars, slice_pairs):
     docs = spark.createDataFrame(rows, "doc_id long, text string, pairs string").repartition(3)
     got = {r[0]: tuple(r)[1:] for r in align_tokenizers(docs, *paths, range_chars, slice_pairs).select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256").collect()}
-    assert got == _expected([r[:2] for r in rows], Pair.read(*paths))
+    assert got == _expected([r[:2] for r in rows], Pair.of(*map(TokenizerFile.read, paths)))
 
 
 def test_odd_rows(spark, paths):

@@ -26,7 +26,7 @@ import pickle
 import re
 from collections.abc import Iterator
 from functools import lru_cache, reduce
-from itertools import pairwise
+from itertools import islice, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -38,7 +38,8 @@ from yieldlab.llm.storage import stored
 from yieldlab.llm.tokenizers import TokenizerFile, load
 
 RANGE_CHARS = 50_000    # texts beyond this length are cut into ranges of about this length
-RUN_CHARS = 500_000     # texts encoded at once
+RUN_CHARS = 1_000_000   # texts aligned at once
+CACHED_WORDS = 500_000  # words whose alignment a worker remembers
 FAN_IN = 16             # neighbouring fragments that one task joins
 SLICE_PAIRS = 4_000_000  # counted pairs sent to the tasks at once (12 bytes each)
 BIG_GROUP = 4096        # links of a group beyond which equal ids are merged first
@@ -48,6 +49,8 @@ FIRST_CUTS = re.compile(r"(?<=[A-Za-z])(?=[\x00-@\[-`{-\x7F])|(?<=\S)(?=[ \n])")
 #: Places where a SentencePiece token ends: pieces hold the space mark only at their start. (Of a
 #: range that is one space, the tokenizer would see an empty text.)
 SECOND_CUTS = re.compile(r"(?<=[^\s▁])(?= [^ ])")
+#: The words of space + text: between two of them both tokenizers have a safe cut.
+WORDS = re.compile(r" +[^ ]+(?: +$)?")
 
 ALIGNED = ("doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, "
            "pairs binary, times binary")
@@ -157,9 +160,8 @@ class Pair(NamedTuple):
     second_bytes: list[bytes]
 
     @classmethod
-    def read(cls, first_path: str, second_path: str) -> Pair:
-        files = TokenizerFile.read(first_path), TokenizerFile.read(second_path)
-        return cls(*files, *map(token_bytes, files))
+    def of(cls, first: TokenizerFile, second: TokenizerFile) -> Pair:
+        return cls(first, second, token_bytes(first), token_bytes(second))
 
     @property
     def code(self) -> type:
@@ -182,83 +184,141 @@ def _ends(ids: np.ndarray, spelled: list[bytes], start: int = 0) -> np.ndarray:
     return start + np.cumsum(np.fromiter(map(len, spelled), np.int64, len(spelled))[ids])
 
 
-def spell(groups: Groups) -> tuple[np.ndarray, np.ndarray]:
-    """``a1,a2|b1;a3|b2,b3;`` as bytes, and the byte where each group ends."""
-    before_b = np.cumsum(groups.b_sizes) - groups.b_sizes
-    until_a = np.cumsum(groups.a_sizes)
-    place_a = np.arange(len(groups.a)) + np.repeat(before_b, groups.a_sizes)
-    place_b = np.arange(len(groups.b)) + np.repeat(until_a, groups.b_sizes)
-    ids, marks = np.empty(len(place_a) + len(place_b), np.int64), np.full(len(place_a) + len(place_b), ord(","), np.uint8)
-    ids[place_a], ids[place_b] = groups.a, groups.b
-    last_b = until_a + before_b + groups.b_sizes - 1
-    marks[until_a + before_b - 1], marks[last_b] = ord("|"), ord(";")
-    digits = len(str(int(ids.max(initial=0))))
-    powers = 10 ** np.arange(digits)[::-1]
-    shown = np.concatenate((ids[:, None] // powers % 10 + ord("0"), marks[:, None]), 1).astype(np.uint8)
-    needed = np.concatenate((ids[:, None] >= powers, np.ones((len(ids), 1), bool)), 1)
-    needed[:, -2] = True  # the id 0 has one digit
-    return shown[needed], np.cumsum(needed.sum(1))[last_b]
-
-
-def links(groups: Groups, bounds: np.ndarray, n_second: int) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For each text (groups between ``bounds``) its distinct linked pairs and how often each occurs."""
+class Measured(NamedTuple):
+    """Consecutive texts: numbers of tokens, groups and links, groups as text, and distinct linked pairs."""
+
+    numbers: np.ndarray  # n_a, n_b, n_groups, n_links; a row for each text
+    spelled: list[bytes]  # a1,a2|b1;a3|b2,b3
+    pairs: np.ndarray
+    times: np.ndarray
+    bounds: np.ndarray   # the first pair of each text, and the end
+
+    def batch(self, doc_ids: list, code: type) -> pa.RecordBatch:
+        cut = lambda values: [values[i:j].tobytes() for i, j in pairwise(self.bounds)]
+        return pa.RecordBatch.from_arrays(
+            [pa.array(doc_ids, pa.int64()), *map(pa.array, self.numbers.T),
+             pa.array([hashlib.sha256(x).hexdigest() if x else "" for x in self.spelled], pa.string()),
+             pa.array(cut(self.pairs.astype(code)), pa.binary()), pa.array(cut(self.times.astype(np.uint32)), pa.binary())],
+            ["doc_id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256", "pairs", "times"])
+
+
+def gather(values: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct values in order, with the sum of their times."""
+    found, total = np.unique(values, return_counts=True)
+    more = np.flatnonzero(times != 1)
+    np.add.at(total, np.searchsorted(found, values[more]), times[more] - 1)
+    return found, total
+
+
+def _between(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Sums of ``values`` (by column) from each bound to the next."""
+    return np.diff(np.concatenate((np.zeros_like(values[:1]), np.cumsum(values, 0)))[bounds], axis=0) if len(values) else np.zeros(
+        (len(bounds) - 1, *values.shape[1:]), np.int64)
+
+
+def measure(groups: Groups, bounds: np.ndarray, n_second: int) -> Measured:
+    """The measures of texts whose groups lie between ``bounds``."""
+    sizes = np.stack((groups.a_sizes, groups.b_sizes, np.ones_like(groups.a_sizes), groups.a_sizes * groups.b_sizes), 1).astype(np.int64)
+    a, b = map(str, groups.a.tolist()), map(str, groups.b.tolist())
+    shown = [",".join(islice(a, i)) + "|" + ",".join(islice(b, j)) for i, j in zip(groups.a_sizes.tolist(), groups.b_sizes.tolist())]
+    return Measured(_between(sizes, bounds), [";".join(shown[i:j]).encode() for i, j in pairwise(bounds.tolist())],
+                    *_links(groups, bounds, n_second))
+
+
+def _links(groups: Groups, bounds: np.ndarray, n_second: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each text's distinct linked pairs, how often each occurs, and the first pair of each text."""
     text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-    first_b = np.cumsum(groups.b_sizes) - groups.b_sizes
+    until_a, first_b = np.cumsum(groups.a_sizes), np.cumsum(groups.b_sizes) - groups.b_sizes
     own = np.repeat(np.arange(len(text)), groups.a_sizes)  # the group of each first token
     big = groups.a_sizes * groups.b_sizes > BIG_GROUP
     partners = np.where(big, 0, groups.b_sizes)[own]
     within = np.arange(partners.sum()) - np.repeat(np.cumsum(partners) - partners, partners)
     span = int(groups.a.max(initial=0) + 1) * n_second
-    codes = np.repeat(text[own] * span + groups.a.astype(np.int64) * n_second, partners)
-    codes += groups.b[np.repeat(first_b[own], partners) + within]
-    codes, times = np.unique(codes, return_counts=True)
-    if big.any():
-        codes, times = [codes], [times]
-        until_a = np.cumsum(groups.a_sizes)
-        for g in np.flatnonzero(big):
-            a, a_times = np.unique(groups.a[until_a[g] - groups.a_sizes[g]: until_a[g]], return_counts=True)
-            b, b_times = np.unique(groups.b[first_b[g]: first_b[g] + groups.b_sizes[g]], return_counts=True)
-            codes.append((text[g] * span + a.astype(np.int64)[:, None] * n_second + b).ravel())
-            times.append(np.outer(a_times, b_times).ravel())
-        codes, times = tally(np.concatenate(codes), np.concatenate(times))
-    cuts = np.searchsorted(codes, np.arange(len(bounds)) * span)
-    return [(codes[i:j] - k * span, times[i:j]) for k, (i, j) in enumerate(pairwise(cuts))]
-
-
-def tally(codes: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct codes in order, with the sum of their times."""
-    order = np.argsort(codes, kind="stable")
-    codes, times = codes[order], times[order]
-    heads = np.flatnonzero(np.concatenate(([True], codes[1:] != codes[:-1]))) if len(codes) else np.empty(0, np.int64)
-    return codes[heads], np.add.reduceat(times, heads) if len(heads) else times
-
-
-def _measured(doc_ids: list, groups: Groups, bounds: np.ndarray, pair: Pair) -> pa.RecordBatch:
-    """A row for each of consecutive texts, whose groups lie between ``bounds``."""
-    text, ends = spell(groups)
-    ends = np.append(0, ends)[bounds]
-    total = lambda sizes: pa.array(np.diff(np.append(0, np.cumsum(sizes))[bounds]), pa.int64())
-    linked = links(groups, bounds, len(pair.second_bytes))
-    return pa.RecordBatch.from_arrays(
-        [pa.array(doc_ids, pa.int64()), total(groups.a_sizes), total(groups.b_sizes), pa.array(np.diff(bounds), pa.int64()),
-         total(groups.a_sizes * groups.b_sizes),
-         pa.array([hashlib.sha256(text[i: max(i, j - 1)]).hexdigest() if j > i else "" for i, j in pairwise(ends)], pa.string()),
-         pa.array([codes.astype(pair.code).tobytes() for codes, _ in linked], pa.binary()),
-         pa.array([times.astype(np.uint32).tobytes() for _, times in linked], pa.binary())],
-        ["doc_id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256", "pairs", "times"])
-
-
-def _align_run(doc_ids: list, texts: list[str], pair: Pair) -> pa.RecordBatch:
-    """Whole texts, aligned as one sequence of bytes: every text ends at a common end."""
-    texts = [" " + t if t else "" for t in texts]
-    first, second = pair.encode_first(texts), pair.encode_second(texts)
-    for k, text in enumerate(texts):
-        if not text or not (_exact(first[k], pair.first_bytes, text) and _exact(second[k], pair.second_bytes, text)):
-            first[k], second[k] = [], []
-    a, b = (np.fromiter((i for ids in side for i in ids), np.int64) for side in (first, second))
-    groups, _ = close(Tokens(a, _ends(a, pair.first_bytes), b, _ends(b, pair.second_bytes)))
-    until = np.cumsum([0, *map(len, first)])
-    return _measured(doc_ids, groups, np.searchsorted(np.append(0, np.cumsum(groups.a_sizes)), until), pair)
+    pairs = np.repeat(text[own] * span + groups.a * n_second, partners)
+    pairs += groups.b[np.repeat(first_b[own], partners) + within]
+    pairs, times = [pairs], [np.ones(len(pairs), np.int64)]
+    for g in np.flatnonzero(big):
+        a, a_times = np.unique(groups.a[until_a[g] - groups.a_sizes[g]: until_a[g]], return_counts=True)
+        b, b_times = np.unique(groups.b[first_b[g]: first_b[g] + groups.b_sizes[g]], return_counts=True)
+        pairs.append((text[g] * span + a[:, None] * n_second + b).ravel())
+        times.append(np.outer(a_times, b_times).ravel())
+    pairs, times = gather(np.concatenate(pairs), np.concatenate(times))
+    return pairs % span, times, np.searchsorted(pairs, np.arange(len(bounds)) * span)
+
+
+class Words:
+    """Measures of words seen so far. Tokens and groups end where a word does, so each is encoded once.
+
+    Forgets all words when it holds too many.
+    """
+
+    def __init__(self, pair: Pair):
+        self.pair = pair
+        self.clear()
+
+    def clear(self) -> None:
+        self.rows: dict[str, int] = {}
+        self.exact = np.empty(0, bool)
+        self.known = measure(close(NO_TOKENS)[0], np.zeros(1, np.int64), 1)
+
+    def _groups(self, texts: list[str]) -> tuple[Groups, np.ndarray, np.ndarray]:
+        """Groups of texts encoded one by one, the byte where each group ends, and which texts are exact."""
+        first, second = self.pair.encode_first(texts), self.pair.encode_second(texts)
+        exact = np.array([_exact(a, self.pair.first_bytes, t) and _exact(b, self.pair.second_bytes, t)
+                          for a, b, t in zip(first, second, texts)], bool)
+        a, b = (np.array([i for ids, ok in zip(side, exact) if ok for i in ids], np.int64) for side in (first, second))
+        ends = _ends(a, self.pair.first_bytes)
+        groups, _ = close(Tokens(a, ends, b, _ends(b, self.pair.second_bytes)))
+        return groups, ends[np.cumsum(groups.a_sizes) - 1], exact
+
+    def _add(self, words: list[str]) -> None:
+        """Encode new words, in one piece if that is exact."""
+        plain = [w for w in words if w[-1] != " " and "▁" not in w]
+        odd = [w for w in words if w[-1] == " " or "▁" in w]
+        for part in (plain, odd):
+            if not part:
+                continue
+            groups, ends, exact = self._groups(["".join(part)] if part is plain else part)
+            if part is plain and not exact[0]:
+                groups, ends, exact = self._groups(part)
+            exact = np.broadcast_to(exact, len(part))
+            sizes = np.where(exact, [len(w.encode()) for w in part], 0)
+            new = measure(groups, np.searchsorted(ends, np.append(0, np.cumsum(sizes)), "right"), len(self.pair.second_bytes))
+            self.rows |= zip(part, range(len(self.rows), len(self.rows) + len(part)))
+            self.exact = np.append(self.exact, exact)
+            old = self.known
+            self.known = Measured(np.concatenate((old.numbers, new.numbers)), old.spelled + new.spelled,
+                                  np.append(old.pairs, new.pairs), np.append(old.times, new.times),
+                                  np.append(old.bounds, old.bounds[-1] + new.bounds[1:]))
+
+    def align(self, texts: list[str]) -> Measured:
+        """The measures of whole texts."""
+        parts = [(WORDS.findall(" " + t) or [" " + t]) if t else [] for t in texts]
+        words = [w for part in parts for w in part]
+        if len(self.rows) > CACHED_WORDS or sum(map(len, self.known.spelled)) > 50 * CACHED_WORDS:
+            self.clear()
+        if new := [w for w in dict.fromkeys(words) if w not in self.rows]:
+            self._add(new)
+        rows = np.fromiter(map(self.rows.__getitem__, words), np.int64, len(words))
+        bounds = np.cumsum([0, *map(len, parts)])
+        exact = _between(~self.exact[rows], bounds) == 0
+        rows, bounds = rows[np.repeat(exact, np.diff(bounds))], np.append(0, np.cumsum(np.where(exact, np.diff(bounds), 0)))
+
+        known, spelled = self.known, self.known.spelled
+        listed = rows.tolist()
+        sizes = np.diff(known.bounds)[rows]
+        at = np.arange(sizes.sum()) + np.repeat(known.bounds[rows] - (np.cumsum(sizes) - sizes), sizes)
+        text = np.repeat(np.arange(len(texts)), _between(sizes, bounds))
+        span = len(self.pair.first_bytes) * len(self.pair.second_bytes)
+        pairs, times = gather(text * span + known.pairs[at], known.times[at])
+        return Measured(_between(known.numbers[rows], bounds), [b";".join([spelled[r] for r in listed[i:j]]) for i, j in pairwise(bounds.tolist())],
+                        pairs % span, times, np.searchsorted(pairs, np.arange(len(texts) + 1) * span))
+
+
+@lru_cache(maxsize=1)
+def _words(first: TokenizerFile, second: TokenizerFile) -> Words:
+    """A worker process keeps its words for all its tasks."""
+    return Words(Pair.of(first, second))
 
 
 def _cut(text: str, size: int) -> Iterator[tuple[str, int, list[int]]]:
@@ -286,7 +346,7 @@ def align_short(docs: DataFrame, pair: Pair) -> DataFrame:
                 texts.append(batch.column(1)[k].as_py() or "")
                 size += len(texts[-1])
                 if size >= RUN_CHARS or k == len(batch) - 1:
-                    yield _align_run(ids, texts, shared.value)
+                    yield _words(*shared.value[:2]).align(texts).batch(ids, shared.value.code)
                     ids, texts, size = [], [], 0
 
     return docs.select("doc_id", "text").mapInArrow(align, ALIGNED)
@@ -332,11 +392,12 @@ def align_long(docs: DataFrame, pair: Pair, range_chars: int, fan_in: int = FAN_
         joined = None if None in parts else reduce(compose, map(pickle.loads, parts))
         return pa.Table.from_batches([_row({k: rows[0][k] for k in ("row", "doc_id")} | {"place": rows[0]["place"] // fan_in}, joined)])
 
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
                 groups = whole(pickle.loads(row["part"])) if row["part"] else close(NO_TOKENS)[0]
-                yield _measured([row["doc_id"]], groups, np.array([0, len(groups.a_sizes)]), shared.value)
+                yield (measure(groups, np.array([0, len(groups.a_sizes)]), len(shared.value.second_bytes))
+                       .batch([row["doc_id"]], shared.value.code))
 
     ranges = stored(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text").mapInArrow(
         cut, "row long, doc_id long, place long, byte long, parts array<long>, text string"), "text-ranges")
@@ -346,7 +407,7 @@ def align_long(docs: DataFrame, pair: Pair, range_chars: int, fan_in: int = FAN_
     while True:
         parts = stored(parts, "fragments")
         if not last:
-            return parts.mapInArrow(measure, ALIGNED)
+            return parts.mapInArrow(finish, ALIGNED)
         parts = parts.groupBy("row", F.floor(F.col("place") / fan_in)).applyInArrow(join, schema)
         last //= fan_in
 
@@ -361,7 +422,7 @@ def count_pairs(aligned: DataFrame, code: type) -> DataFrame:
         codes, times = np.empty(0, code), np.empty(0, np.int64)
         for batch in batches:
             new, new_times = np.unique(np.frombuffer(b"".join(batch.column(0).to_pylist()), code), return_counts=True)
-            codes, times = tally(np.concatenate((codes, new)), np.concatenate((times, new_times)))
+            codes, times = gather(np.concatenate((codes, new)), np.concatenate((times, new_times)))
             if len(codes) > SLICE_PAIRS:
                 yield rows()
                 codes, times = codes[:0], times[:0]
@@ -417,7 +478,7 @@ def weigh_links(aligned: DataFrame, pair: Pair, slice_pairs: int = SLICE_PAIRS)
 def align_tokenizers(docs: DataFrame, first_path: str, second_path: str, range_chars: int = RANGE_CHARS,
                      slice_pairs: int = SLICE_PAIRS) -> DataFrame:
     """One row per document: tokens, groups, links, how common the links are, and a digest of the groups."""
-    pair = Pair.read(first_path, second_path)
+    pair = Pair.of(TokenizerFile.read(first_path), TokenizerFile.read(second_path))
     docs = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     is_long = F.char_length("text") > range_chars
     aligned = align_short(docs.where(~is_long), pair).unionAll(align_long(docs.where(is_long), pair, range_chars))
