@@ -120,7 +120,7 @@ def train(docs: DataFrame, settings: Settings = Settings()) -> Model:
     rarity = _rarity(training, settings.places)
     shares = training.groupBy("lang").agg((F.lit(float(settings.sample)) / F.count("*")).alias("share"))
     drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / float(1 << 30) < F.col("share")
-    sample = training.join(shares, "lang").where(drawn).select("lang", "text")
+    sample = training.join(F.broadcast(shares), "lang").where(drawn).select("lang", "text")  # one share a language
 
     def vectorise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
