@@ -62,6 +62,7 @@ def store_failures(docs: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
               .mapInArrow(judge, "doc_id long, part string, digest binary, A boolean, B boolean, C boolean, D boolean"))
     judged = stored(judged.withColumn("row", F.monotonically_increasing_id()), "judged")
     firsts = judged.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
+    firsts = stored(firsts, "first-copies")  # read back, the join can split a text that very many documents share
     repeats = judged.join(firsts.hint("merge"), "digest").where("doc_id > first").select("row", F.lit("E").alias("filter"))
     failed = judged.select("row", F.explode(F.array_compact(F.array(
         *(F.when(F.col(f), F.lit(f)) for f in TEXT_FILTERS[:4])))).alias("filter"))
