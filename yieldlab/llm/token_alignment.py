@@ -39,7 +39,7 @@ from yieldlab.llm.tokenizers import TokenizerFile, load
 
 RANGE_CHARS = 50_000    # texts beyond this length are cut into ranges of about this length
 RUN_CHARS = 1_000_000   # texts aligned at once
-CACHED_WORDS = 500_000  # words whose alignment a worker remembers
+CACHED_WORDS = 250_000  # words whose alignment a worker remembers
 FAN_IN = 16             # neighbouring fragments that one task joins
 SLICE_PAIRS = 4_000_000  # counted pairs sent to the tasks at once (12 bytes each)
 BIG_GROUP = 4096        # links of a group beyond which equal ids are merged first
