@@ -70,3 +70,12 @@ def test_pruned_set_obeys_both_laws(spark, small_dir):
     assert not any(a in kept and b in kept for a, b in linked)
     for m in poly - kept:
         assert any(b == m and a in kept for a, b in linked)
+
+
+def test_linkage_does_not_depend_on_hybrid_blocks(spark, small_dir):
+    from yieldlab.sources.tables import read_table
+    recoded = g.recode(read_table(spark, small_dir, "snp_call"))
+    markers = g.marker_stats(recoded).where("pass_maf")
+    cells = g.impute(recoded, markers)
+    whole, blocks = ({(r.snp_a, r.snp_b): tuple(r) for r in g.ld_pairs(cells, markers, hybrid_blocks=n).collect()} for n in (1, 7))
+    assert whole == blocks and len(whole) > 10

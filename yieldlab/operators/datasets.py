@@ -79,10 +79,11 @@ def lag_yield_features(pairs: DataFrame, ref_envs: DataFrame, lag: int = 1,
     spread = values.join(F.broadcast(ref_years),
                          F.col("year") <= F.col("ref_year") - F.lit(lag), "inner")
     y = F.col("yield_mg_ha")
-    aggs = [F.avg(y).alias(f"mean_yield_lag_{lag}"), F.min(y).alias(f"min_yield_lag_{lag}")]
-    aggs += [F.percentile(y, F.lit(q)).alias(f"{name}_yield_lag_{lag}")
-             for name, q in LAG_QUANTILES]
-    return spread.groupBy(group, "ref_year").agg(*aggs)
+    stats = spread.groupBy(group, "ref_year").agg(
+        F.avg(y).alias(f"mean_yield_lag_{lag}"), F.min(y).alias(f"min_yield_lag_{lag}"),
+        F.percentile(y, F.array(*(F.lit(q) for _, q in LAG_QUANTILES))).alias("quantiles"))  # one buffer for all
+    return stats.select(group, "ref_year", f"mean_yield_lag_{lag}", f"min_yield_lag_{lag}", *(
+        F.col("quantiles")[k].alias(f"{name}_yield_lag_{lag}") for k, (name, _) in enumerate(LAG_QUANTILES)))
 
 
 def lag_stat_names(lag: int = 1) -> list[str]:

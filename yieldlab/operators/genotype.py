@@ -11,11 +11,10 @@ per-marker statistic comes out of a single aggregation:
   the non-null sum, min, max and the number of missing calls, so imputation
   needs no second pass over the calls.
 
-Linkage between markers is measured by a self-join of the imputed calls on
-(hybrid, chromosome, position bucket) with buckets as wide as the window, so
-a marker meets only markers of its own and the next bucket rather than the
-whole chromosome. Pair sums are aggregated map-side; with 0/1/2 dosages the
-sums are exact integers. The greedy pruning itself is sequential along a
+Linkage between markers is measured on tiles, the calls of a block of hybrids
+for two neighbouring stretches of a chromosome, each as long as the window. The
+sums of all pairs of a tile are a few matrix products, exact for 0/1/2 dosages,
+and are added up over the blocks of hybrids. The greedy pruning itself is sequential along a
 chromosome; it runs per independent segment (no linked pair crosses a
 segment boundary) and only sees marker names, positions and links.
 """
@@ -24,7 +23,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -44,21 +45,8 @@ class QCParams:
 
 DEFAULT_QC = QCParams()
 
-# Marker-level tables (one row per marker) are broadcast only after their row
-# count has been measured and found below this bound; beyond it they join by
-# shuffle like any other table.
-MARKER_BROADCAST_ROWS = 200_000
-
-
-def _same(df: DataFrame) -> DataFrame:
-    return df
-
-
-def marker_side(n_rows: int | None):
-    """Join hint for a marker-level table of measured size ``n_rows``."""
-    if n_rows is not None and n_rows <= MARKER_BROADCAST_ROWS:
-        return F.broadcast
-    return _same
+# Hybrids whose calls one task multiplies at once when markers are paired.
+HYBRIDS_PER_BLOCK = 5_000
 
 
 def recode_expr(raw: Column) -> Column:
@@ -106,42 +94,71 @@ def marker_stats(recoded: DataFrame, params: QCParams = DEFAULT_QC) -> DataFrame
                     "allele_freq", "maf", "pass_maf", "single_valued"))
 
 
-def impute(recoded: DataFrame, markers: DataFrame, side=_same) -> DataFrame:
+def impute(recoded: DataFrame, markers: DataFrame) -> DataFrame:
     """Imputed, rounded calls of the given markers: (hybrid, snp, chr, pos, dosage double).
 
-    ``markers`` carries (snp, chr, pos, fill) for the markers to keep; ``side``
-    is the join hint for it (see :func:`marker_side`).
+    ``markers`` carries (snp, chr, pos, fill) for the markers to keep.
     """
     m = markers.select("snp", "chr", "pos", "fill")
-    return (recoded.join(side(m), "snp")
+    return (recoded.join(m, "snp")
             .select("hybrid", "snp", "chr", "pos",
                     F.rint(F.coalesce(F.col("dosage"), F.col("fill"))).alias("dosage")))
 
 
-def ld_pairs(cells: DataFrame, markers: DataFrame, params: QCParams = DEFAULT_QC,
-             side=_same) -> DataFrame:
+_TILE_SUMS = ("n", "sx", "sy", "sxx", "syy", "sxy")
+_TILE_SCHEMA = ("chr int, snp_a string, snp_b string, pos_a int, pos_b int, "
+                + ", ".join(f"{name} long" for name in _TILE_SUMS))
+
+
+def _pair_sums(tile: pa.Table, window_bp: int) -> pa.Table:
+    """Sums of every marker pair of a tile, over its hybrids, as matrix products.
+
+    A tile holds the calls of some hybrids for the markers of one stretch (``own``) and of the
+    next one; pairs begin in the first.
+    """
+    hybrid, marker = (tile.column(c).combine_chunks().dictionary_encode() for c in ("hybrid", "snp"))
+    h, m = hybrid.indices.to_numpy(), marker.indices.to_numpy()
+    shape = len(hybrid.dictionary), len(marker.dictionary)
+    dosage, called = np.zeros(shape), np.zeros(shape)
+    values = tile.column("dosage").to_numpy()
+    known = ~np.isnan(values)
+    dosage[h[known], m[known]] = values[known]
+    called[h, m] = 1
+    pos, own = np.zeros(shape[1], np.int64), np.zeros(shape[1], bool)
+    pos[m], own[m] = tile.column("pos").to_numpy(), tile.column("own").to_numpy(zero_copy_only=False)
+    first = np.flatnonzero(own)
+    apart = pos[None, :] - pos[first][:, None]
+    a, b = np.nonzero((apart > 0) & (apart <= window_bp))
+    x, here = dosage[:, first], called[:, first]
+    sums = (here.T @ called, x.T @ called, here.T @ dosage, (x * x).T @ called, here.T @ (dosage * dosage), x.T @ dosage)
+    names = marker.dictionary
+    return pa.table({"chr": pa.array(np.full(len(a), tile.column("chr")[0].as_py(), np.int32)),
+                     "snp_a": names.take(pa.array(first[a])), "snp_b": names.take(pa.array(b)),
+                     "pos_a": pos[first[a]].astype(np.int32), "pos_b": pos[b].astype(np.int32),
+                     **{name: table[a, b].astype(np.int64) for name, table in zip(_TILE_SUMS, sums)}})
+
+
+def ld_pairs(cells: DataFrame, markers: DataFrame, params: QCParams = DEFAULT_QC, hybrid_blocks: int = 1) -> DataFrame:
     """Pearson r of every marker pair on one chromosome within the window.
 
     ``cells`` = imputed calls (hybrid, snp, chr, pos, dosage); ``markers``
     lists the markers to pair (snp). Output: chr, snp_a, snp_b, distance, r,
     linked (|r| above the threshold; false when r is null).
+
+    Chromosomes are cut into stretches as long as the window, hybrids into ``hybrid_blocks``.
+    A task gets one tile, the calls of a block for two neighbouring stretches, and returns a
+    row per pair; rows never multiply with the hybrids.
     """
     w = params.window_bp
-    c = cells.join(side(markers.select("snp")), "snp")
-    bucket = F.floor(F.col("pos") / F.lit(w))
-    left = c.select("hybrid", "chr", bucket.alias("bkt"), F.col("snp").alias("snp_a"),
-                    F.col("pos").alias("pos_a"), F.col("dosage").cast("long").alias("x"))
-    right = c.select("hybrid", "chr", F.col("snp").alias("snp_b"), F.col("pos").alias("pos_b"),
-                     F.col("dosage").cast("long").alias("y"),
-                     F.explode(F.array(bucket, bucket - 1)).alias("bkt"))
-    joined = left.join(right, ["hybrid", "chr", "bkt"]).where(
-        (F.col("pos_a") < F.col("pos_b")) & (F.col("pos_b") - F.col("pos_a") <= w))
-    x, y = F.col("x"), F.col("y")
-    sums = joined.groupBy("chr", "snp_a", "snp_b", "pos_a", "pos_b").agg(
-        F.count(F.lit(1)).alias("n"), F.sum(x).alias("sx"), F.sum(y).alias("sy"),
-        F.sum(x * x).alias("sxx"), F.sum(y * y).alias("syy"), F.sum(x * y).alias("sxy"))
-    dbl = [F.col(k).cast("double") for k in ("n", "sx", "sy", "sxx", "syy", "sxy")]
-    r = corr_from_sums(*dbl)
+    stretch = F.floor(F.col("pos") / F.lit(w))
+    tiles = (cells.where("chr is not null and pos is not null").join(markers.select("snp"), "snp")
+             .select("hybrid", "snp", "chr", "pos", "dosage", F.pmod(F.xxhash64("hybrid"), F.lit(hybrid_blocks)).alias("block"),
+                     F.explode(F.array(F.struct(stretch.alias("stretch"), F.lit(True).alias("own")),
+                                       F.struct((stretch - 1).alias("stretch"), F.lit(False).alias("own")))).alias("at"))
+             .select("hybrid", "snp", "chr", "pos", "dosage", "block", "at.stretch", "at.own"))
+    sums = (tiles.groupBy("chr", "stretch", "block").applyInArrow(lambda tile: _pair_sums(tile, w), _TILE_SCHEMA)
+            .groupBy("chr", "snp_a", "snp_b", "pos_a", "pos_b").agg(*(F.sum(name).alias(name) for name in _TILE_SUMS)))
+    r = corr_from_sums(*(F.col(name).cast("double") for name in _TILE_SUMS))
     return sums.select(
         "chr", "snp_a", "snp_b", (F.col("pos_b") - F.col("pos_a")).cast("long").alias("distance"),
         r.alias("r"),
@@ -198,12 +215,11 @@ class QCResult:
     kept: DataFrame           # after single-value removal and LD pruning (snp, chr, pos)
     pairs: DataFrame          # LD pairs among MAF-passing markers
     cells: DataFrame          # imputed calls of MAF-passing markers
-    side: object = _same      # join hint for marker-level tables
     counts: dict | None = None  # markers left after each filter, when measured
 
     def cleaned_cells(self) -> DataFrame:
         """(hybrid, snp, chr, pos, dosage double) of the kept markers."""
-        return self.cells.join(self.side(self.kept.select("snp")), "snp")
+        return self.cells.join(self.kept.select("snp"), "snp")
 
     def cleaned(self) -> DataFrame:
         """(hybrid, snp, dosage int) of the kept markers."""
@@ -217,37 +233,36 @@ def run_qc(snp_call: DataFrame, params: QCParams = DEFAULT_QC,
 
     ``materialize`` (optional, e.g. ``lambda df: df.checkpoint()``) is applied
     to the small per-marker tables so later steps reuse them instead of
-    recomputing them from the calls; their sizes are then measured, marker
-    counts after each filter are reported in ``counts``, and marker-level
-    joins broadcast when the measured size allows. Without it everything stays
-    lazy and adaptive execution picks the join strategies at run time.
+    recomputing them from the calls; marker counts after each filter are then
+    reported in ``counts``. Without it everything stays lazy.
     """
     recoded = recode(snp_call)
     stats = marker_stats(recoded, params)
-    side, counts = _same, None
+    counts, blocks = None, 1
     if materialize is not None:
         stats = materialize(stats)
         c = stats.agg(F.count(F.lit(1)).alias("all"),
                       F.count_if("pass_missing").alias("missing"),
                       F.count_if("pass_maf").alias("maf"),
-                      F.count_if(F.col("pass_maf") & ~F.col("single_valued")).alias("poly")).first()
+                      F.count_if(F.col("pass_maf") & ~F.col("single_valued")).alias("poly"),
+                      F.max("n_hybrids").alias("hybrids")).first()
         counts = {"input": c["all"], "after_missing": c["missing"], "after_maf": c["maf"],
                   "polymorphic": c["poly"]}
-        side = marker_side(c["all"])
+        blocks = 1 + (c["hybrids"] or 0) // HYBRIDS_PER_BLOCK
     maf_markers = stats.where("pass_maf")
-    cells = impute(recoded, maf_markers, side)
-    pairs = ld_pairs(cells, maf_markers, params, side)
+    cells = impute(recoded, maf_markers)
+    pairs = ld_pairs(cells, maf_markers, params, blocks)
     if materialize is not None:
         pairs = materialize(pairs)
     polymorphic = maf_markers.where(~F.col("single_valued"))
-    poly_pairs = (pairs.join(side(polymorphic.select(F.col("snp").alias("snp_a"))), "snp_a")
-                  .join(side(polymorphic.select(F.col("snp").alias("snp_b"))), "snp_b"))
+    poly_pairs = (pairs.join(polymorphic.select(F.col("snp").alias("snp_a")), "snp_a")
+                  .join(polymorphic.select(F.col("snp").alias("snp_b")), "snp_b"))
     kept = ld_prune(polymorphic, poly_pairs)
     if materialize is not None:
         kept = materialize(kept)
         counts["after_ld"] = kept.count()
     return QCResult(stats=stats, maf_markers=maf_markers, kept=kept, pairs=pairs, cells=cells,
-                    side=side, counts=counts)
+                    counts=counts)
 
 
 def genotype_frequencies(cleaned: DataFrame) -> DataFrame:
