@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from yieldlab.operators import evaluation, genomic
-from yieldlab.operators.trees import PreparedFeatures, TreeSettings, fit_trees
+from yieldlab.operators.trees import TreeSettings, fit_trees
 from yieldlab.plans import environment, trials
 from yieldlab.plans import genomic as genomic_plans
 from yieldlab.sources import csv_files
@@ -82,11 +82,9 @@ def test_trees_do_not_depend_on_input_partitions(spark):
             for k, x in enumerate(random.normal(size=1500))]
     train = spark.createDataFrame(rows, "env string, hybrid string, field_location string, heat double, "
                                         "yield_mg_ha double, dosages array<double>")
-    prep = PreparedFeatures(["heat"], {"heat": 0.0}, [1.0], ["S1_1"])
-    settings = TreeSettings(n_trees=5, partitions=8)
-    fits = [fit_trees(train.repartition(n), prep, settings).transform(prep.apply(train)).orderBy("hybrid")
-            .select("ypred").toPandas() for n in (1, 7)]
-    assert (fits[0] == fits[1]).all().all() and fits[0]["ypred"].nunique() > 5
+    fits = [fit_trees(train.repartition(n), ["heat"], ["S1_1"], TreeSettings(n_trees=5, rows_per_task=size)).transform(train)
+            .orderBy("hybrid").select("ypred").toPandas() for n, size in ((1, 20_000), (7, 400), (3, 20))]
+    assert (fits[0] == fits[1]).all().all() and (fits[0] == fits[2]).all().all() and fits[0]["ypred"].nunique() > 5
     truth = np.array([r[4] for r in sorted(rows, key=lambda r: r[1])])
     assert np.mean((fits[0]["ypred"] - truth) ** 2) < np.var(truth)
 
