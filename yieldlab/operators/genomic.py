@@ -8,6 +8,8 @@ length is bounded however many hybrids or environments there are.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -88,6 +90,13 @@ def known_individuals(*row_sets: DataFrame) -> DataFrame:
     return out.where(F.col("hybrid").isNotNull()).distinct()
 
 
+def first_seen(*row_sets: DataFrame) -> DataFrame:
+    """(hybrid, position): distinct hybrids in the order in which the row sets, each sorted by env and hybrid, name them."""
+    numbered = [r.select("hybrid", F.struct(F.lit(k).alias("set"), "env").alias("first")) for k, r in enumerate(row_sets)]
+    found = (reduce(DataFrame.unionAll, numbered).where(F.col("hybrid").isNotNull()).groupBy("hybrid").agg(F.min("first").alias("first")))
+    return ordinal_index(found, ["first", "hybrid"], "position").select("hybrid", "position")
+
+
 def relationship_features(g: DataFrame, individuals: DataFrame, kinship: str = "G") -> DataFrame:
     """Relationship rows of known hybrids as (hybrid, ``{kinship}_values`` array<double>).
 
