@@ -79,6 +79,20 @@ def test_near_copies_are_linked_among_many_others_in_their_band(spark):
     assert {tuple(sorted(x)) for x in candidate_links(classes).collect()} == {(40, 41), (42, 43)}
 
 
+def test_links_grow_with_the_rows_of_a_group(spark):
+    random_ = np.random.default_rng(4)
+    base = random_.integers(0, 256, PLACES, np.uint8)
+    places = np.where(random_.random((600, PLACES)) < 0.17, random_.integers(0, 256, (600, PLACES), np.uint8), base)
+    places[0, 5:] = random_.integers(0, 256, PLACES - 5)  # shares a band with many, and little else
+    rows = [(i, [int.from_bytes(bytes([k, *x[k: k + 5]])) for k in range(0, PLACES, 5)], bytearray(x.tobytes()))
+            for i, x in enumerate(places)]
+    links = {}
+    for n in (300, 600):
+        links[n] = candidate_links(spark.createDataFrame(rows[:n], "doc_id long, bands array<long>, places binary")).distinct()
+        assert connected_components(links[n]).where("component = 1").count() >= 0.99 * n
+    assert links[600].count() <= 2.2 * links[300].count() < 2.2 * 300 * 12
+
+
 def test_kept_rows(spark):
     rows = [(3, "a b c d e f"), (1, "A b c d e f"), (1, "A b c d e f"), (None, "a b c d e f"), (7, None), (8, "")]
     docs = spark.createDataFrame(rows, "doc_id int, text string")

@@ -7,9 +7,9 @@ offers its rank plus a random fraction to each; a place keeps the smallest offer
 ranks win, so the search stops as soon as all places hold lower ranks than the next.
 
 Classes that agree in a band of the signature are candidates. Each band's group is
-compared with its smallest document, then what is not close to that one with a few of
-those left over, and so on until none are. Links between clearly different signatures are
-dropped, and connected candidates form clusters. Inside a cluster, full sets are
+compared with its smallest document. Where some are clearly different from that one, all
+that are not close to it are compared with each other, signature by signature, in blocks of
+bounded size. Connected candidates form clusters. Inside a cluster, full sets are
 compared with each other; large clusters are cut into blocks that are compared block by
 block in different tasks. Only links that connect something leave a task, and their
 connected components are the result. With the default bands, two documents at the
@@ -26,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yieldlab.llm.graph import connected_components
@@ -35,13 +35,14 @@ from yieldlab.llm.words import SPACED, mix, runs, shingle_sets, split_words
 
 BANDS, ROWS = 28, 5
 PLACES = BANDS * ROWS
-#: Share of equal places below which a band's link is dropped: half of what the threshold allows.
-CLEARLY_DIFFERENT = 0.35
-#: Share of equal places from which a document needs no more comparisons in a band: whatever equals
-#: it in 65 % of all places then equals the same leader in at least 35 %, so both are linked to that.
-CLOSE = 0.7
-#: How many times more leaders each round has in a band.
-MORE_LEADERS = 4
+#: Equal places that two documents need to be compared in full; at a similarity of 0.8, one pair in 100,000 has fewer.
+SIMILAR = 91
+#: Equal places from which a document needs no more comparisons in a band: whatever is similar to it then equals
+#: the same smallest document in at least SHARED places, so both are linked to that.
+CLOSE = 98
+SHARED = SIMILAR + CLOSE - PLACES
+#: Signatures in one block of a band.
+SIGNATURES = 1500
 #: Shingles in one block of a cluster; a short document counts as SHORT of them.
 BLOCK, SHORT = 300_000, 300
 COLUMNS_AT_ONCE = 4_000_000  # cells of a membership matrix
@@ -113,37 +114,93 @@ def _alike(pairs: DataFrame, classes: DataFrame) -> DataFrame:
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, PLACES)
-                    for c in ("a_places", "b_places"))
-            equal = (a == b).mean(1)
+            a, b = (_matrix(batch.column(c)) for c in ("a_places", "b_places"))
+            equal = (a == b).sum(1)
             yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(equal >= CLOSE)],
-                                             ["a", "b", "close"]).filter(pa.array(equal >= CLEARLY_DIFFERENT))
+                                             ["a", "b", "close"]).filter(pa.array(equal >= SHARED))
 
     return pairs.select("a", "b", "a_places", "b_places").mapInArrow(compare, "a long, b long, close boolean")
 
 
+def _matrix(places: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """One row for each signature."""
+    return np.frombuffer(b"".join(places.to_pylist()), np.uint8).reshape(-1, PLACES)
+
+
+def _equal_places(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """In how many places each signature on the left equals each on the right."""
+    total = np.zeros((len(left), len(right)), np.uint8)
+    for first in range(0, len(left), 256):
+        for a, b in zip(left[first: first + 256].T, right.T):
+            total[first: first + 256] += a[:, None] == b
+    return total
+
+
+def _with_blocks(members: DataFrame, group: str, weight: Column, most: int) -> tuple[DataFrame, int]:
+    """``members`` with the number of blocks of their group and their own block, and how many units small groups fill."""
+    sizes = members.groupBy(group).agg(F.ceil(F.sum(weight) / most).alias("blocks"))
+    bins = int(members.agg(F.ceil(F.sum(weight) / most)).first()[0] or 1)
+    return members.join(sizes, group).withColumn("own", F.pmod(F.xxhash64("doc_id"), F.col("blocks"))), bins
+
+
+def _in_units(members: DataFrame, group: str, bins: int) -> DataFrame:
+    """``members`` with every unit of work that they take part in, and their side there.
+
+    Small groups share units. In a group of several blocks each block is a unit (side 0),
+    and so is each pair of blocks (sides 1 and 2).
+    """
+    others = F.when(F.col("blocks") > 1, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(F.lit(0).cast("long")))
+    low, high = F.least("own", "other"), F.greatest("own", "other")
+    unit = F.when(F.col("blocks") > 1, F.xxhash64(group, low, high)).otherwise(F.pmod(F.xxhash64(group), F.lit(bins)))
+    side = F.when(low == high, 0).when(F.col("own") == low, 1).otherwise(2)
+    return members.withColumn("other", F.explode(others)).withColumns({"unit": unit, "side": side})
+
+
+def _groups(table: pa.Table, group: str) -> Iterator[np.ndarray]:
+    """The rows of each group in a unit."""
+    values = table[group].to_numpy()
+    order = np.argsort(values, kind="stable")
+    return iter(np.split(order, np.flatnonzero(np.diff(values[order])) + 1))
+
+
+def _links_table(found: list[tuple[int, int]]) -> pa.Table:
+    return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
+
+
+def _rest_links(rest: DataFrame, classes: DataFrame) -> DataFrame:
+    """Links (a, b) that connect the members of each band (doc_id, band) with similar signatures."""
+    members, bins = _with_blocks(rest, "band", F.lit(1), SIGNATURES)
+    dealt = _in_units(members.join(classes.select("doc_id", "places"), "doc_id"), "band", bins)
+
+    def compare(table: pa.Table) -> pa.Table:
+        places = _matrix(table["places"])
+        ids, side = table["doc_id"].to_numpy(), table["side"].to_numpy()
+        found = []
+        for at in _groups(table, "band"):
+            left, right = at[side[at] != 2], at[side[at] != 1]
+            near = _equal_places(places[left], places[right]) >= SIMILAR
+            found.extend(_connecting(ids[at], side[at], near))
+        return _links_table(found)
+
+    return dealt.select("unit", "band", "side", "doc_id", "places").groupBy("unit").applyInArrow(compare, "a long, b long")
+
+
 def candidate_links(classes: DataFrame) -> DataFrame:
     """Links (a, b) that connect all documents which share a band and most of their signatures.
 
-    Each round compares the members of a band with its leaders. Leaders and what is close
-    to one are done; the others go on among themselves, with more leaders, until none are left.
+    All members of a band are compared with its smallest document. Where that one is like
+    all of them, they are connected. Elsewhere, those not close to it are compared with
+    each other inside tasks, which return only links that connect something.
     """
     members = classes.select("doc_id", F.explode("bands").alias("band"))
-    links, leaders = None, 1
-    while links is None or not members.isEmpty():
-        firsts = (members.groupBy("band", F.pmod(F.xxhash64("doc_id"), F.lit(leaders)).alias("part"))
-                  .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")))
-        if leaders == 1:
-            firsts = firsts.where("first <> last")
-        compared = stored(members.join(firsts.select("band", "first"), "band")
-                          .select("band", F.col("doc_id").alias("a"), F.col("first").alias("b")), "compared")
-        alike = stored(_alike(compared.where("a <> b").select("a", "b").distinct(), classes), "alike")
-        links = alike.select("a", "b") if links is None else links.union(alike.select("a", "b"))
-        done = F.max(F.expr("a = b or coalesce(close, false)"))
-        members = stored(compared.join(alike, ["a", "b"], "left").groupBy("band", F.col("a").alias("doc_id"))
-                         .agg(done.alias("done")).where("not done").select("doc_id", "band"), "members")
-        leaders *= MORE_LEADERS
-    return links
+    firsts = members.groupBy("band").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("last")).where("b <> last")
+    compared = stored(members.withColumnRenamed("doc_id", "a").join(firsts.drop("last"), "band").where("a <> b"), "compared")
+    alike = stored(_alike(compared.select("a", "b").distinct(), classes), "alike")
+    judged = compared.join(alike, ["a", "b"], "left")
+    mixed = judged.where("close is null").select("band").distinct()
+    rest = stored(judged.where("not coalesce(close, false)").join(mixed, "band", "left_semi")
+                  .select(F.col("a").alias("doc_id"), "band"), "rest")
+    return alike.select("a", "b").union(_rest_links(rest, classes))
 
 
 def _overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
@@ -180,48 +237,44 @@ def _connect(linked: np.ndarray) -> np.ndarray:
         label = best
 
 
-def _block_links(ids: np.ndarray, sides: np.ndarray, sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
-    """Links that connect the documents of one block (side 0), or of two (sides 1 and 2)."""
-    left = np.flatnonzero(sides != 2)
-    right = np.flatnonzero(sides != 1)
-    sizes = np.array([len(x) for x in sets])
-    common = _overlaps([sets[i] for i in left], [sets[i] for i in right])
-    near = 100 * common >= percent * (sizes[left][:, None] + sizes[right][None] - common)
+def _connecting(ids: np.ndarray, sides: np.ndarray, near: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Links that connect the members of one block (side 0), or of two (sides 1 and 2).
+
+    ``near`` tells which members outside side 2 (rows) are linked with which outside side 1 (columns).
+    """
     linked = np.zeros((len(ids), len(ids)), bool)
-    linked[np.ix_(left, right)] = near
+    linked[np.ix_(sides != 2, sides != 1)] = near
     label = _connect(linked | linked.T)
     for i in np.flatnonzero(label != np.arange(len(ids))):
         yield int(ids[i]), int(ids[label[i]])
 
 
+def _near_sets(left: list[np.ndarray], right: list[np.ndarray], percent: int) -> np.ndarray:
+    """Which sets on the left share ``percent`` of their union with which on the right."""
+    common = _overlaps(left, right)
+    sizes = [np.array([len(x) for x in sets]) for sets in (left, right)]
+    return 100 * common >= percent * (sizes[0][:, None] + sizes[1][None] - common)
+
+
 def verified_links(docs: DataFrame, clusters: DataFrame, size: int, percent: int) -> DataFrame:
     """Links (a, b) between documents of a cluster whose full sets are similar enough.
 
     ``clusters``: doc_id, cluster, n_shingles.
     """
-    weight = F.greatest("n_shingles", F.lit(SHORT))
-    sizes = clusters.groupBy("cluster").agg(F.ceil(F.sum(weight) / BLOCK).alias("blocks"))
-    bins = int(clusters.agg(F.ceil(F.sum(weight) / BLOCK)).first()[0] or 1)
-    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
-    members = clusters.join(sizes, "cluster").select("doc_id", "cluster", "blocks", own.alias("own"))
-    pairs = F.when(F.col("blocks") > 1, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(F.lit(0).cast("long")))
-    low, high = F.least("own", "other"), F.greatest("own", "other")
-    unit = F.when(F.col("blocks") > 1, F.xxhash64("cluster", low, high)).otherwise(F.pmod(F.xxhash64("cluster"), F.lit(bins)))
-    side = F.when(low == high, 0).when(F.col("own") == low, 1).otherwise(2)
-    dealt = (docs.select(F.col("doc_id").cast("long"), "text").join(members.hint("merge"), "doc_id")
-             .withColumn("other", F.explode(pairs)).select(unit.alias("unit"), "cluster", side.alias("side"), "doc_id", "text"))
+    members, bins = _with_blocks(clusters, "cluster", F.greatest("n_shingles", F.lit(SHORT)), BLOCK)
+    dealt = _in_units(docs.select(F.col("doc_id").cast("long"), "text").join(members.hint("merge"), "doc_id"), "cluster", bins)
 
     def compare(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
         sets = [s for _, _, texts in runs(table["text"].combine_chunks()) for s in shingle_sets(split_words(texts), size)]
-        cluster, side, ids = (table[c].to_numpy() for c in ("cluster", "side", "doc_id"))
-        order = np.argsort(cluster, kind="stable")
+        ids, side = table["doc_id"].to_numpy(), table["side"].to_numpy()
         found = []
-        for at in np.split(order, np.flatnonzero(np.diff(cluster[order])) + 1):
-            found.extend(_block_links(ids[at], side[at], [sets[i] for i in at], percent))
-        return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
+        for at in _groups(table, "cluster"):
+            left, right = ([sets[i] for i in at[side[at] != other]] for other in (2, 1))
+            found.extend(_connecting(ids[at], side[at], _near_sets(left, right, percent)))
+        return _links_table(found)
 
-    return dealt.groupBy("unit").applyInArrow(compare, "a long, b long")
+    return dealt.select("unit", "cluster", "side", "doc_id", "text").groupBy("unit").applyInArrow(compare, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
