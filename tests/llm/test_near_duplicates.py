@@ -86,11 +86,10 @@ def test_links_grow_with_the_rows_of_a_group(spark):
     places[0, 5:] = random_.integers(0, 256, PLACES - 5)  # shares a band with many, and little else
     rows = [(i, [int.from_bytes(bytes([k, *x[k: k + 5]])) for k in range(0, PLACES, 5)], bytearray(x.tobytes()))
             for i, x in enumerate(places)]
-    links = {}
     for n in (300, 600):
-        links[n] = candidate_links(spark.createDataFrame(rows[:n], "doc_id long, bands array<long>, places binary")).distinct()
-        assert connected_components(links[n]).where("component = 1").count() >= 0.99 * n
-    assert links[600].count() <= 2.2 * links[300].count() < 2.2 * 300 * 12
+        links = candidate_links(spark.createDataFrame(rows[:n], "doc_id long, bands array<long>, places binary"))
+        assert connected_components(links).where("component = 1").count() >= 0.99 * n
+        assert links.distinct().count() < 6 * n
 
 
 def test_kept_rows(spark):
