@@ -159,6 +159,50 @@ def test_page_layout(spark):
     assert [r.text for r in extract_text(pages).collect()][1:] == ["", "deep"]
 
 
+def test_cells_that_span_rows_and_columns():
+    page = """<table><tr><th rowspan=2>Site<th colspan=2>Yield in tonnes<tr><th>2020<th>2021<tr><td>Ames<td>1<td>22</table>"""
+    assert page_text(page).split("\n") == ["Site  Yield in tonnes", "      2020  2021", "Ames  1     22"]
+    assert page_text("<table><tbody><tr><td rowspan=0>a<td>b<tr><td>c<tbody><tr><td>d<td>e</table>") == "a  b\n   c\nd  e"
+    assert page_text("<table><tr><td colspan=1000>a<td rowspan=x colspan=-1>b<tr></table>") == "a  b"
+    rng = random.Random(5)
+    for _ in range(200):  # every cell begins where the columns that are still free begin
+        taken, html, column_of = set(), "<table>", {}
+        for y in range(5):
+            x, html = 0, html + "<tr>"
+            for k in range(rng.randint(1, 4)):
+                wide, high = rng.randint(1, 3), rng.randint(1, 3)
+                while (x, y) in taken:
+                    x += 1
+                taken |= {(x + i, y + j) for i in range(wide) for j in range(high)}
+                name = f"{y}{k}" + "x" * rng.randint(0, 3)
+                column_of[name], html, x = x, f"{html}<td colspan={wide} rowspan={high}>{name}", x + wide
+        found = {m[0]: m.start() for line in page_text(html).split("\n") for m in re.finditer(r"\w+", line)}
+        assert found.keys() == column_of.keys()
+        order = sorted({(column_of[name], at) for name, at in found.items()})
+        assert len(order) == len(set(column_of.values())) and order == sorted(order, key=lambda x: x[1])
+
+
+def test_what_can_be_seen():
+    assert page_text('<p style="visibility:hidden">no <b style="visibility: visible">yes</b> no') == "yes"
+    assert page_text('<table style="visibility:hidden"><tr><td>no<td style="visibility:visible">yes</table>').split() == ["yes"]
+    assert page_text('<p style="backface-visibility:hidden">yes<i style="display:none"><b style="visibility:visible">no') == "yes"
+    assert page_text("<dialog>no</dialog><dialog open>yes</dialog>") == "yes"
+    assert page_text("<svg><text><![CDATA[a < b &amp; c]]></text></svg>") == "a < b &amp; c"
+    assert page_text("x<![CDATA[no]]>y<svg><text><![CDATA[cut").split() == ["xy"]
+
+
+def test_list_numbers():
+    assert page_text("<ol start=4><li>a<li value=9>b<li>c</ol>") == "4. a\n9. b\n10. c"
+    assert page_text("<ol reversed><li>a<li>b</ol>") == "2. a\n1. b"
+    assert page_text("<ol start=x><li value=99999999999>a</ol>") == "1. a"
+
+
+def test_pages_repeated_and_with_other_columns(spark):
+    pages = spark.createDataFrame([(1, "u", "<p>a", "x")] * 2, "page_id long, url string, html string, text string")
+    assert [tuple(r) for r in extract_text(pages).collect()] == [(1, "u", "a")] * 2
+    assert extract_text(pages.limit(0)).count() == 0
+
+
 def test_head_without_end_tag():
     assert page_text("<head><title>T</title><h1>Hi</h1><p>text").split() == ["Hi", "text"]
     assert page_text("<html><head>\n<meta charset=utf-8><style>p {}</style>\nplain <b>text</b>") == "plain text"

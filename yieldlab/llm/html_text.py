@@ -2,8 +2,9 @@
 
 A small tree builder closes the tags that HTML lets authors leave out, then the tree is
 rendered: hidden parts vanish, blocks stand on lines of their own with blank lines around
-paragraphs, list items get bullets or numbers, and the cells of a table line up in
-columns. All visible text is kept.
+paragraphs, list items get bullets or the numbers that a browser counts, and the cells of a
+table line up in columns, also those that span several rows or columns. All visible text is
+kept, and so are visible parts of invisible elements.
 
 Null pages give empty text. Broken markup never fails: stray end tags are ignored and open
 ones close at the end. Extra columns are ignored, repeated rows each get their own result,
@@ -13,9 +14,12 @@ and an empty table gives an empty result.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Generator, Iterator
 from html import unescape
+from itertools import accumulate
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -34,7 +38,9 @@ CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"opti
 #: What can stand in a head; other tags and text close it.
 IN_HEAD = frozenset("title meta link base style script noscript template".split())
 BOUNDARIES = {"li": {"ul", "ol"}, "dt": {"dl"}, "dd": {"dl"}, "p": {"td", "th", "li", "div", "button", "table"}}
-_UNSEEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*(hidden|collapse)", re.I)
+_GONE = re.compile(r"(?<![\w-])(?:display\s*:\s*none|content-visibility\s*:\s*hidden)", re.I)
+_VISIBILITY = re.compile(r"(?<![\w-])visibility\s*:\s*(visible|hidden|collapse)", re.I)
+_NUMBER = re.compile(r"\s*([+-]?\d{1,9})(?!\d)")
 _SPACE = re.compile(r"[ \t\n\r\f]+")
 #: A comment, a declaration, or a tag; ">" may stand in quoted attribute values if the quotes are closed.
 _TOKEN = re.compile(r"""<(?:!--.*?(?:--!?>|\Z)|[!?][^>]*>|(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)
@@ -54,8 +60,20 @@ class Node:
         self.tag, self.attributes, self.children = tag, attributes or {}, []
 
     @property
-    def visible(self) -> bool:
-        return not (self.tag in HIDDEN or "hidden" in self.attributes or _UNSEEN.search(self.attributes.get("style", "")))
+    def displayed(self) -> bool:
+        """Whether the element has a place on the page at all."""
+        return not (self.tag in HIDDEN or "hidden" in self.attributes or _GONE.search(self.attributes.get("style", ""))
+                    or self.tag == "dialog" and "open" not in self.attributes)
+
+    def shown(self, parent: bool) -> bool:
+        """Whether its own text can be seen; unless it says so itself, it follows its parent."""
+        said = _VISIBILITY.findall(self.attributes.get("style", ""))
+        return said[-1].lower() == "visible" if said else parent
+
+    def number(self, attribute: str, default: int) -> int:
+        """A whole number given as an attribute."""
+        found = _NUMBER.match(self.attributes.get(attribute, ""))
+        return int(found[1]) if found else default
 
 
 class TreeBuilder:
@@ -75,6 +93,11 @@ class TreeBuilder:
         while token := _TOKEN.search(html, at, last):
             self.text(html[at: token.start()])
             at = token.end()
+            if html.startswith("<![CDATA[", token.start()) and self.in_drawing():
+                close = html.find("]]>", token.start())
+                self.text(html[token.start() + 9: close if close >= 0 else len(html)], literal=True)
+                at = close + 3 if close >= 0 else len(html)
+                continue
             if tag := (token["tag"] or "").lower():
                 if token["end"]:
                     self.end(tag)
@@ -105,12 +128,16 @@ class TreeBuilder:
         values = {name.lower(): unescape(a or b or c) for name, a, b, c in _ATTRIBUTE.findall(attributes)} if attributes else {}
         node = Node(tag, values)
         self.open[-1].children.append(node)
-        if tag in VOID or attributes.endswith("/") and (self.depths["svg"][-1] or self.depths["math"][-1]):
+        if tag in VOID or attributes.endswith("/") and self.in_drawing():
             return False
         self.depths[tag].append(len(self.open))
         self.open.append(node)
         return True
 
+    def in_drawing(self) -> bool:
+        """Whether the open element belongs to a drawing or formula, and not to a page inside one."""
+        return max(self.depths["svg"][-1], self.depths["math"][-1]) > self.depths["foreignobject"][-1]
+
     def end(self, tag: str) -> None:
         depth = self.depths[tag][-1]
         if depth and depth >= self.depths["table"][-1]:
@@ -122,11 +149,11 @@ class TreeBuilder:
             self.depths[node.tag].pop()
         del self.open[depth:]
 
-    def text(self, data: str) -> None:
+    def text(self, data: str, literal: bool = False) -> None:
         if data:
             if self.open[-1].tag == "head" and data.strip(" \t\n\r\f"):
                 self.close(len(self.open) - 1)
-            self.open[-1].children.append(unescape(data))
+            self.open[-1].children.append(data if literal else unescape(data))
 
 
 class _Lines:
@@ -174,74 +201,133 @@ def _finish(part: Part) -> str | None:
     return result
 
 
-def _table(node: Node) -> Part:
+class _Cell(NamedTuple):
+    """A table cell's lines, and the columns it covers (``end`` is the first one after it)."""
+
+    lines: list[str]
+    start: int
+    end: int
+
+
+class _Grid:
+    """Places the cells of a table, row by row, beside those that reach down from earlier rows."""
+
+    def __init__(self) -> None:
+        self.rows: list[list[_Cell]] = []
+        self.above: list[tuple[int, int, int]] = []  # start, end and last row of cells that reach further down
+
+    def add(self, cells: list[tuple[list[str], int, int]]) -> None:
+        """A row of (lines, columns, rows); 0 rows: down to the end of the row group."""
+        row, column, here = [], 0, len(self.rows)
+        taken = sorted(x for x in self.above if x[2] >= here)
+        self.above, waiting = taken[:], iter([*taken, (1 << 60, 0, 0)])
+        start, end, _ = next(waiting)
+        for lines, columns, rows in cells:
+            while column >= start:
+                column = max(column, end)
+                start, end, _ = next(waiting)
+            after = column + columns
+            row.append(_Cell(lines, column, after))
+            if rows != 1:
+                self.above.append((column, after, here + rows - 1 if rows else 1 << 60))
+            column = after
+        self.rows.append(row)
+
+    def end_group(self) -> None:
+        self.above = []
+
+    def lines(self) -> Iterator[str]:
+        """The rows as text. Columns in which no cell begins take no room."""
+        starts = sorted({cell.start for row in self.rows for cell in row})
+        index = {start: k for k, start in enumerate(starts)}
+        widths, wide = [0] * len(starts), {}
+        for cell in (cell for row in self.rows for cell in row):
+            first, after, width = index[cell.start], bisect_left(starts, cell.end), max(map(len, cell.lines))
+            if after - first == 1:
+                widths[first] = max(widths[first], width)
+            else:
+                wide[first, after] = max(wide.get((first, after), 0), width)
+        for (first, after), width in sorted(wide.items(), key=lambda x: (x[0][1] - x[0][0], x[0])):
+            widths[after - 1] += max(0, width - sum(widths[first:after]) - 2 * (after - first - 1))
+        places = [0, *accumulate(width + 2 for width in widths)]
+        for row in self.rows:
+            for k in range(max((len(cell.lines) for cell in row), default=0)):
+                line = ""
+                for cell in row:
+                    if k < len(cell.lines) and cell.lines[k]:
+                        line = line.ljust(places[index[cell.start]]) + cell.lines[k]
+                yield line.rstrip()
+
+
+def _table(node: Node, shown: bool) -> Part:
     """Rows of cells, padded so that columns line up; captions come first."""
-    above, rows = [], []
+    above, grid = [], _Grid()
 
-    def gather(parent: Node) -> Part:
+    def gather(parent: Node, shown: bool) -> Part:
         for child in parent.children:
             if isinstance(child, str):
-                if child.strip():
+                if shown and child.strip():
                     above.append(" ".join(child.split()))
-            elif not child.visible:
+            elif not child.displayed:
                 continue
             elif child.tag == "tr":
-                cells = [c for c in child.children if isinstance(c, Node) and c.visible or isinstance(c, str) and c.strip()]
-                row = []
-                for c in cells:
-                    row.append((yield _render(c)).split("\n") if isinstance(c, Node) else [" ".join(c.split())])
-                rows.append(row)
+                row, seen = [], child.shown(shown)
+                for c in child.children:
+                    if isinstance(c, Node) and c.displayed:
+                        text = yield _render(c, False, c.shown(seen))
+                        row.append((text.split("\n"), min(max(c.number("colspan", 1), 1), 1000), max(c.number("rowspan", 1), 0)))
+                    elif isinstance(c, str) and c.strip() and seen:
+                        row.append(([" ".join(c.split())], 1, 1))
+                if seen or any(any(lines) for lines, _, _ in row):
+                    grid.add(row)
             elif child.tag in ("tbody", "thead", "tfoot"):
-                yield gather(child)
+                grid.end_group()
+                yield gather(child, child.shown(shown))
+                grid.end_group()
             else:
-                above.append((yield _render(child)))
-
-    yield gather(node)
-    widths: list[int] = []
-    for row in rows:
-        widths.extend([0] * (len(row) - len(widths)))
-        for k, cell in enumerate(row):
-            widths[k] = max(widths[k], *map(len, cell))
-    lines = [x for x in above if x]
-    for row in rows:
-        for k in range(max(map(len, row), default=0)):
-            lines.append("  ".join((cell[k] if k < len(cell) else "").ljust(width)
-                                   for cell, width in zip(row, widths)).rstrip())
-    return "\n".join(lines)
-
-
-def _walk(node: Node, lines: _Lines, plain: bool) -> Part:
-    number = 1
+                above.append((yield _render(child, False, child.shown(shown))))
+
+    yield gather(node, shown)
+    return "\n".join([*filter(None, above), *grid.lines()])
+
+
+def _walk(node: Node, lines: _Lines, plain: bool, shown: bool) -> Part:
+    step = -1 if "reversed" in node.attributes else 1
+    items = sum(isinstance(x, Node) and x.tag == "li" for x in node.children) if step < 0 else 1
+    number = node.number("start", items)
     for child in node.children:
         if isinstance(child, str):
-            lines.add(child, plain)
+            if shown:
+                lines.add(child, plain)
             continue
-        if not child.visible:
+        if not child.displayed:
             continue
-        tag = child.tag
+        tag, seen = child.tag, child.shown(shown)
         breaks = 2 if tag in PARAGRAPHS else 1 if tag in BLOCKS or tag in ("br", "text") else 0
         if tag in ("ul", "ol") and node.tag == "li":
             breaks = 1
         if breaks:
             lines.need(breaks)
         if tag == "table":
-            lines.add((yield _table(child)), True)
+            lines.add((yield _table(child, seen)), True)
         elif tag == "li":
+            number = child.number("value", number)
             mark = f"{number}. " if node.tag == "ol" else "- "
-            number += 1
-            if text := (yield _render(child, plain)):
+            number += step
+            if text := (yield _render(child, plain, seen)):
                 lines.add(mark + text.replace("\n", "\n" + " " * len(mark)), True)
         elif tag == "img":
-            lines.add(child.attributes.get("alt", ""))
+            if seen:
+                lines.add(child.attributes.get("alt", ""))
         else:
-            yield _walk(child, lines, plain or tag in ("pre", "textarea"))
+            yield _walk(child, lines, plain or tag in ("pre", "textarea"), seen)
         if breaks and tag != "br":
             lines.need(breaks)
 
 
-def _render(node: Node, plain: bool = False) -> Part:
+def _render(node: Node, plain: bool = False, shown: bool = True) -> Part:
     lines = _Lines()
-    yield _walk(node, lines, plain)
+    yield _walk(node, lines, plain, shown)
     return lines.text()
 
 
