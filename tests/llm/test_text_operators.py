@@ -8,13 +8,15 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from yieldlab.llm import decontamination, packing, quality_classifier, quality_rules
 from yieldlab.llm.html_text import extract_text, page_text
-from yieldlab.llm.license_scan import scan_licenses
+from yieldlab.llm.license_scan import Index, Notice, scan_licenses
 from yieldlab.llm.token_counts import count_tokens
 from yieldlab.llm.tokenizers import TokenizerFile, encode
+from yieldlab.llm.words import LETTERS, runs, split_words
 
 # made-up texts: licence lines, repeated lines and phrases, symbols, accents, special-token strings
 TEXTS = [
@@ -53,12 +55,43 @@ def test_license_places(docs):
 
 
 def test_notices_count_when_their_key_phrase_stands(spark):
-    # made-up notices with invented names
-    texts = ["Licensed under the Mozilla Public License v. 2.0", "To the extent possible under law, Ada has waived all copyright",
-             "To the extent possible under law, the Foo Bar Baz Project has waived all copyright", "mozilla public", "license"]
-    got = {r.doc_id: r for r in scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
-    assert [got[i].labels for i in range(5)] == ["mpl-2.0", "cc0", "cc0", "", ""]
-    assert got[1].score == pytest.approx(10 / 12) and got[2].score == pytest.approx(11 / 12)
+    # made-up sentences around common notices, with invented names
+    texts = {
+        "Licensed under the Mozilla Public License v. 2.0": "mpl-2.0",
+        "To the extent possible under law, Ada has waived all copyright and related or neighboring rights to this work.": "cc0",
+        "To the extent possible under law, the Foo Bar Baz Project has waived all copyright and related rights to this work": "cc0",
+        "To the extent possible under law, the seller disclaims all liability": "",
+        "the seller waived all copyright": "",
+        "mozilla public": "", "license": "", "Apache License 2.0": "apache-2.0",
+        "Licensed under the Apache License, Version 2.0 (the License)": "apache-2.0",
+        "This is free and unencumbered software released into the public domain.": "unlicense",
+        "made available under the terms of the Eclipse Public License v2.0": "epl",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+        "provided that the above copyright notice and this permission notice appear in all copies.": "isc",
+        "GNU Lesser General Public License; CC BY-SA 4.0": "cc-by,cc-by-sa,gpl,lgpl",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+        "documentation files (the Software), to deal in the Software without restriction": "mit",
+    }
+    rows = [(i, text) for i, text in enumerate(texts)] + [(100 + i, "plain words of the trade to all") for i in range(40)]
+    got = {r.doc_id: r for r in scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for i, wanted in enumerate(texts.values()):
+        assert got[i].labels == wanted, rows[i]
+        assert (got[i].score > 0) == bool(wanted)
+
+
+def test_look_ups_find_every_key_phrase():
+    rng = np.random.default_rng(3)
+    notices = [Notice(str(k), " ".join(rng.choice(list("abcdef"), rng.integers(1, 5)))) for k in range(12)]
+    for _ in range(50):  # whatever the weights, ties included
+        index = Index({w: float(rng.integers(0, 4)) for w in "abcdef"}, notices)
+        texts = [" ".join(rng.choice(list("abcdefg"), rng.integers(0, 40))) for _ in range(8)]
+        _, _, run = next(runs(pa.array(texts)))
+        words = split_words(run, LETTERS)
+        for notice, (_, begin) in zip(notices, index.look_up(words, words.text_of())):
+            key = notice.text.split()
+            wanted = [at + k for at, text in zip(words.bounds, texts) for k in range(len(text.split()) - len(key) + 1)
+                      if text.split()[k: k + len(key)] == key]
+            assert begin.tolist() == wanted
 
 
 def test_rule_statistics(docs):
