@@ -65,3 +65,15 @@ def test_text_matrix_with_tabs_and_many_markers(spark, tmp_path):
     back = genotype_text.read_wide_matrix(spark, path)
     assert back.count() == 3 * n
     assert back.exceptAll(calls).count() == 0 and calls.exceptAll(back).count() == 0
+
+
+def test_markers_are_sent_to_the_calls(spark, tmp_path):
+    from yieldlab.operators.matrices import hybrid_vectors
+    from yieldlab.sources import genotype_text
+    # made-up calls; a file this small would be sent to every task
+    spark.range(400).selectExpr("concat('H', id div 20) as hybrid", "concat('S1_', id % 20) as snp", "1D as dosage").write.parquet(str(tmp_path / "c"))
+    calls = spark.read.parquet(str(tmp_path / "c"))
+    order = genotype_text.marker_order(calls)
+    for joined in (genotype_text.numbered_calls(calls, order), hybrid_vectors(calls, order)):
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert "BuildRight" in plan and "BuildLeft" not in plan

@@ -65,7 +65,7 @@ def relationship_matrix(cleaned_cells: DataFrame, individuals: DataFrame | None
     means = cells.groupBy("snp").agg(F.avg("dosage").alias("mu"))
     denom = means.agg(F.sum(F.col("mu") * (F.lit(2.0) - F.col("mu")) / F.lit(2.0))).first()[0]
     markers = ordinal_index(means.select("snp"), ["snp"], "idx")
-    z = cells.join(means, "snp").select("hybrid", "snp", (F.col("dosage") - F.col("mu")).alias("z"))
+    z = cells.join(F.broadcast(means), "snp").select("hybrid", "snp", (F.col("dosage") - F.col("mu")).alias("z"))
     if individuals is not None:
         z = z.join(individuals.select("hybrid"), "hybrid", "left_semi")
     return gram_pairs(hybrid_vectors(z, markers, value="z").select("hybrid", "values")).select(

@@ -100,7 +100,7 @@ def impute(recoded: DataFrame, markers: DataFrame) -> DataFrame:
     ``markers`` carries (snp, chr, pos, fill) for the markers to keep.
     """
     m = markers.select("snp", "chr", "pos", "fill")
-    return (recoded.join(m, "snp")
+    return (recoded.join(F.broadcast(m), "snp")
             .select("hybrid", "snp", "chr", "pos",
                     F.rint(F.coalesce(F.col("dosage"), F.col("fill"))).alias("dosage")))
 
@@ -151,7 +151,7 @@ def ld_pairs(cells: DataFrame, markers: DataFrame, params: QCParams = DEFAULT_QC
     """
     w = params.window_bp
     stretch = F.floor(F.col("pos") / F.lit(w))
-    tiles = (cells.where("chr is not null and pos is not null").join(markers.select("snp"), "snp")
+    tiles = (cells.where("chr is not null and pos is not null").join(F.broadcast(markers.select("snp")), "snp")
              .select("hybrid", "snp", "chr", "pos", "dosage", F.pmod(F.xxhash64("hybrid"), F.lit(hybrid_blocks)).alias("block"),
                      F.explode(F.array(F.struct(stretch.alias("stretch"), F.lit(True).alias("own")),
                                        F.struct((stretch - 1).alias("stretch"), F.lit(False).alias("own")))).alias("at"))
@@ -219,7 +219,7 @@ class QCResult:
 
     def cleaned_cells(self) -> DataFrame:
         """(hybrid, snp, chr, pos, dosage double) of the kept markers."""
-        return self.cells.join(self.kept.select("snp"), "snp")
+        return self.cells.join(F.broadcast(self.kept.select("snp")), "snp")
 
     def cleaned(self) -> DataFrame:
         """(hybrid, snp, dosage int) of the kept markers."""

@@ -41,9 +41,10 @@ def hybrid_vectors(cells: DataFrame, markers_indexed: DataFrame, value: str = "d
 
     ``cells`` = (hybrid, snp, value) long rows; ``markers_indexed`` =
     (snp, idx). One group per hybrid holds that hybrid's markers only, a
-    number bounded by the marker panel, not by the data volume.
+    number bounded by the marker panel, not by the data volume. The markers
+    are sent to the calls, never the other way round.
     """
-    joined = cells.join(markers_indexed.select("snp", "idx"), "snp")
+    joined = cells.join(F.broadcast(markers_indexed.select("snp", "idx")), "snp")
     grouped = joined.groupBy("hybrid").agg(
         F.array_sort(F.collect_list(F.struct("idx", F.col(value).cast("double").alias("v"))))
         .alias("_cells"))

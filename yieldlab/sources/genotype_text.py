@@ -30,12 +30,20 @@ def marker_order(calls: DataFrame) -> DataFrame:
     return ordinal_index(markers, ["chr", "pos", "snp"], "idx").select("snp", "idx")
 
 
+def numbered_calls(calls: DataFrame, order: DataFrame) -> DataFrame:
+    """Calls with their marker's number ``idx``.
+
+    Compressed calls can look smaller than the list of markers, which is the side to send around.
+    """
+    return calls.join(F.broadcast(order), "snp")
+
+
 def write_wide_matrix(calls: DataFrame, path: str, delimiter: str = ",") -> None:
     """Write long (hybrid, snp, dosage) calls as a wide delimited text matrix."""
     spark = calls.sparkSession
     order = marker_order(calls)
     names = [r["snp"] for r in order.orderBy("idx").collect()]
-    cells = calls.join(order, "snp").select(
+    cells = numbered_calls(calls, order).select(
         "hybrid", "idx",
         F.coalesce(F.col("dosage").cast("string"), F.lit(MISSING)).alias("v"))
     lines = (cells.groupBy("hybrid")
@@ -64,4 +72,4 @@ def read_wide_matrix(spark: SparkSession, path: str) -> DataFrame:
                         F.posexplode(F.slice("cells", 2, F.size("cells") - 1)).alias("pos", "raw"))
     dosage = F.when(F.col("raw") == MISSING, F.lit(None).cast(T.DoubleType())) \
               .otherwise(F.col("raw").cast(T.DoubleType()))
-    return long.join(name_df, "pos").select("hybrid", "snp", dosage.alias("dosage"))
+    return long.join(F.broadcast(name_df), "pos").select("hybrid", "snp", dosage.alias("dosage"))
