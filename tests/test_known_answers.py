@@ -95,3 +95,11 @@ def test_far_and_remaining_hybrids_are_all_hybrids(spark, tiny_dir, tmp_path):
     far, rest = names("far"), names("remaining")
     assert far and rest and not far & rest and far | rest == {r.hybrid for r in got.collect()}
     assert names("far_in_key") <= far
+
+
+def test_one_tile_is_returned_in_parts(spark):
+    from yieldlab.operators.matrices import gram_pairs
+    values = np.random.default_rng(2).integers(-3, 4, (300, 4)).astype(float)  # more pairs than a task returns at once
+    rows = spark.createDataFrame([(str(i), v.tolist()) for i, v in enumerate(values)], "hybrid string, values array<double>")
+    got = {(int(r.hybrid_a), int(r.hybrid_b)): r.value for r in gram_pairs(rows).collect()}
+    assert len(got) == 300 * 300 and all(v == values[a] @ values[b] for (a, b), v in got.items())

@@ -13,6 +13,8 @@ scoring runs inside generated code without Python workers.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.feature import PCA, StandardScaler
@@ -23,6 +25,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+_PAIRS = 50_000  # products that a task returns at once
+
 
 def ordinal_index(df: DataFrame, order_cols: list[str], name: str) -> DataFrame:
     """Attach a 0-based position in ascending ``order_cols`` order.
@@ -128,7 +132,7 @@ def gram_pairs(vectors: DataFrame, block: int = 1024) -> DataFrame:
 
     Returns (hybrid_a, hybrid_b, value), zeros included. Rows are dealt into blocks of
     about ``block`` by a hash of their name; each pair of blocks meets in one task, which
-    multiplies them as matrices.
+    multiplies them as matrices and returns the products a few rows at a time.
     """
     blocks = -(-vectors.count() // block) or 1
     dealt = vectors.select("hybrid", "values", F.pmod(F.xxhash64("hybrid"), F.lit(blocks)).alias("own"),
@@ -137,14 +141,17 @@ def gram_pairs(vectors: DataFrame, block: int = 1024) -> DataFrame:
                          "hybrid", "values").union(
         dealt.select(F.col("other"), F.col("own"), F.lit(False), "hybrid", "values"))
 
-    def multiply(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by("hybrid")  # the same order of rows gives the same digits
-        left = tile["left"].to_numpy()
-        names = np.array(tile["hybrid"].to_pylist(), object)
-        values = np.array(tile["values"].to_pylist(), float).reshape(len(names), -1)
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tile = pa.Table.from_batches(batches).sort_by("hybrid").combine_chunks()  # the same order of rows gives the same digits
+        left, names = tile["left"].to_numpy(), tile["hybrid"].combine_chunks()
+        values = tile["values"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(len(names), -1)
         product = values[left] @ values[~left].T
-        return pa.table({"hybrid_a": pa.array(np.repeat(names[left], product.shape[1]), pa.string()),
-                         "hybrid_b": pa.array(np.tile(names[~left], product.shape[0]), pa.string()),
-                         "value": product.ravel()})
+        (n_a, n_b), names_a, names_b = product.shape, names.filter(pa.array(left)), names.filter(pa.array(~left))
+        step = max(1, _PAIRS // max(n_b, 1))
+        for start in range(0, n_a, step):
+            part = product[start: start + step]
+            yield pa.RecordBatch.from_arrays(
+                [names_a.take(pa.array(np.repeat(np.arange(start, start + len(part)), n_b))),
+                 names_b.take(pa.array(np.tile(np.arange(n_b), len(part)))), pa.array(part.ravel())], ["hybrid_a", "hybrid_b", "value"])
 
     return sides.groupBy("tile_a", "tile_b").applyInArrow(multiply, "hybrid_a string, hybrid_b string, value double")
