@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from yieldlab.operators import evaluation, genomic
+from yieldlab.operators.phenotype import yield_pairs
 from yieldlab.operators.trees import TreeSettings, fit_trees
 from yieldlab.plans import environment, trials
 from yieldlab.plans import genomic as genomic_plans
@@ -43,7 +44,6 @@ def test_plots_without_an_id_merge_only_if_equal(spark, tmp_path):
     lines = ["Env,Hybrid,Replicate,Block,Yield_Mg_ha", "A_2020,H/T,1,1,8.0", "A_2020,H/T,1,1,10.0", "A_2020,H/T,1,1,10.0"]
     (tmp_path / "plots.csv").write_text("\n".join(lines))
     got = csv_files.read_trial_csv(spark, str(tmp_path / "plots.csv"), "plot_yield")
-    from yieldlab.operators.phenotype import yield_pairs
     assert [r.yield_mg_ha for r in yield_pairs(got).collect()] == [9.0]
 
 
@@ -103,3 +103,10 @@ def test_one_tile_is_returned_in_parts(spark):
     rows = spark.createDataFrame([(str(i), v.tolist()) for i, v in enumerate(values)], "hybrid string, values array<double>")
     got = {(int(r.hybrid_a), int(r.hybrid_b)): r.value for r in gram_pairs(rows).collect()}
     assert len(got) == 300 * 300 and all(v == values[a] @ values[b] for (a, b), v in got.items())
+
+
+def test_plots_are_written_once_for_yield_means(spark):
+    plots = [("A_2020", "H1", 1, 4.0), ("A_2020", "H1", 1, 4.0), ("A_2020", "H1", 2, None), ("A_2020", "H1", 3, 7.0), ("B_2020", "H1", 4, None)]
+    means = yield_pairs(spark.createDataFrame(plots, "env string, hybrid string, plot_id long, yield_mg_ha double"))
+    assert sorted(means.collect()) == [("A_2020", "H1", 5.5), ("B_2020", "H1", None)]
+    assert means._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1].count("Exchange hashpartitioning") == 1
