@@ -78,6 +78,21 @@ def test_restriction_keeps_matrix_order(spark):
     assert by_name == {"c": [1.0, 0.0], "a": [11.0, 10.0]}
 
 
+def test_matrix_cells_are_shuffled_once(spark):
+    # made-up 3 x 3 matrix for the test
+    g = _long(spark, ["c", "a", "b"], [[float(10 * i + j) for j in range(3)] for i in range(3)])
+    known = spark.createDataFrame([("a",), ("c",)], "hybrid string")
+    for cells in (g, g.drop("pos_b")):
+        plan = gx.relationship_features(cells, known)._jdf.queryExecution().executedPlan().toString()
+        assert "hashpartitioning(hybrid_a" in plan and "hashpartitioning(hybrid_b" not in plan
+        assert "SortMergeJoin" not in plan
+
+
+def test_plots_are_read_once(spark, tiny_dir):
+    read = genomic.relationship_feature_join(spark, tiny_dir).inputFiles()
+    assert read and not [f for f in read if "plot_yield" in f]
+
+
 def _check_query(spark, data_dir):
     out = genomic.relationship_feature_join(spark, data_dir)
     rows = out.select("env", "hybrid", "split")
